@@ -12,9 +12,10 @@ folded into one dictionary with one row per match key and a priority struct
 prefixes of its key whose lengths occur in the dictionary, and each candidate
 is an equi-join probe.  Two physical strategies give the same answer:
 
-* ``broadcast`` - one broadcast hash join per distinct key length, all
-  probing the same broadcast dictionary.  Branches are never shuffled and
-  need no id; the best match is the ``least`` of the per-length priorities.
+* ``broadcast`` - one broadcast hash join per distinct key length, each
+  broadcasting only the dictionary keys of that length.  Branches are never
+  shuffled and need no id; the best match is the ``least`` of the
+  per-length priorities.
 * ``shuffle`` - distinct branch keys are exploded into their candidate
   prefixes, equi-joined with the dictionary by a shuffle join (adaptive
   execution splits hot prefixes), reduced to the minimum priority per key and
@@ -40,9 +41,10 @@ from firmtrace.storage import materialize
 HEAD_TIER = 0
 ALIAS_TIER = 1
 
-# Strategy bounds for "auto": dictionaries larger than this many keys, or
-# with more distinct key lengths than this, use the shuffle strategy.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+# Strategy bounds for "auto": dictionaries larger than this many keys (about
+# 100 MB of broadcast at typical name lengths), or with more distinct key
+# lengths than this, use the shuffle strategy.
+DEFAULT_BROADCAST_KEYS = 1_000_000
 DEFAULT_MAX_LENGTH_JOINS = 48
 
 
@@ -103,20 +105,18 @@ def _length_profile(dictionary: DataFrame) -> list[tuple[int, int]]:
 
 def _probe_broadcast(df: DataFrame, key_col: str, dictionary: DataFrame,
                      lengths: list[int], sums: tuple[str, ...] = ()) -> tuple[DataFrame, Column, list]:
-    # Every probe joins the very same broadcast relation, so Spark builds and
-    # ships it once (the exchanges are identical and reused).  A key equal to
-    # the n-character prefix of the branch key is a prefix whatever n is, so
-    # probing the whole dictionary with each prefix length stays exact.
+    # One broadcast per key length, each holding only the keys of that length,
+    # so the broadcast relations together are the size of the dictionary.
     prio_cols = []
     sum_parts: dict[str, list] = {s: [] for s in sums}
     out = df
-    shared = F.broadcast(dictionary)
     for i, n in enumerate(lengths):
-        d = shared.alias(f"__d{i}")
-        extra = [F.col(f"__d{i}.{s}").alias(f"__s{i}_{s}") for s in sums]
-        out = (out.join(d, F.substring(F.col(key_col), 1, n) == F.col(f"__d{i}.key"), "left")
-               .select(*[F.col(c) for c in out.columns], F.col(f"__d{i}.prio").alias(f"__p{i}"),
-                       *extra))
+        k, p = f"__k{i}", f"__p{i}"
+        part = (dictionary.where(F.length("key") == n)
+                .select(F.col("key").alias(k), F.col("prio").alias(p),
+                        *[F.col(s).alias(f"__s{i}_{s}") for s in sums]))
+        out = (out.join(F.broadcast(part), F.substring(F.col(key_col), 1, n) == F.col(k), "left")
+               .drop(k))
         prio_cols.append(F.col(f"__p{i}"))
         for s in sums:
             sum_parts[s].append(F.coalesce(F.col(f"__s{i}_{s}"), F.lit(0)))
