@@ -1,6 +1,6 @@
 """Where jobs keep intermediate and published data.
 
-Lineage is cut with reliable checkpoints written to the folder the cluster
+Lineage is cut by writing intermediate tables to the folder the cluster
 names in ``spark.checkpoint.dir`` (shared storage), never with local
 checkpoints.  Only when a session has no checkpoint folder at all (a laptop or
 a test) does the library create one of its own.
@@ -28,10 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan a
+    single time (an eager checkpoint of an unpersisted plan computes it twice)
+    and gives the optimizer real file sizes for its broadcast decisions.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
