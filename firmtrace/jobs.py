@@ -29,7 +29,7 @@ from firmtrace.plans.searchlog import (
 from firmtrace.sources import group_map as gm
 from firmtrace.sources import responses as rp
 from firmtrace.sources import tables as tb
-from firmtrace.storage import scratch_dir
+from firmtrace.storage import materialize, scratch_dir
 
 # The keyword searched when a job is run without one: the term the search log
 # asks for most often.
@@ -48,7 +48,13 @@ def _chain(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return rp.landed_pages(tb.read_table(spark, d, "fetch_responses"))
+    """Landed pages, judged once and written, as a landing step would leave them."""
+    return materialize(rp.landed_pages(tb.read_table(spark, d, "fetch_responses")), "pages")
+
+
+def _shared_chain(spark: SparkSession, d: str) -> DataFrame:
+    """The chain written once, for jobs that read it more than once."""
+    return materialize(_chain(spark, d), "chain")
 
 
 # -- the chain ----------------------------------------------------------------
@@ -280,7 +286,7 @@ def hit_groups(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYW
 
 def group_expansion(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Every chain row in a group the keyword's capped hits reach."""
-    chain = _chain(spark, tables_dir)
+    chain = _shared_chain(spark, tables_dir)
     return search.group_expansion(chain, search.capped_hits(chain, keyword).drop("position"))
 
 
@@ -291,7 +297,7 @@ def group_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def footprint_order(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """The keyword's footprint with explicit positions."""
-    result = search.search_chain(_chain(spark, tables_dir), keyword)
+    result = search.search_chain(_shared_chain(spark, tables_dir), keyword)
     return search.ordered_footprint(result.footprint)
 
 
@@ -306,7 +312,7 @@ def search_chain(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KE
 def search_answer(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD,
                   cap: int = search.DEFAULT_CAP) -> search.SearchResult:
     """Both halves of a keyword search (hits with positions, and footprint)."""
-    return search.search_chain(_chain(spark, tables_dir), keyword, cap)
+    return search.search_chain(_shared_chain(spark, tables_dir), keyword, cap)
 
 
 # -- the search log -----------------------------------------------------------
