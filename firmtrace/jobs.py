@@ -256,6 +256,11 @@ def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.latest_records(_pages(spark, tables_dir))
 
 
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes added, removed and renamed between consecutive landed snapshots of each source."""
+    return rp.snapshot_changes(_pages(spark, tables_dir))
+
+
 def commented_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hand-kept group CSV as firm and group pairs."""
     return gm.parse_group_map_lines(tb.read_table(spark, tables_dir, "group_map_lines"))

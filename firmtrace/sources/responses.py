@@ -217,3 +217,53 @@ def snapshot_summary(pages: DataFrame) -> DataFrame:
     """Pages and records per (source, snapshot_date) of a landed table."""
     return pages.groupBy("source", "snapshot_date").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("n_records").cast("long").alias("records"))
+
+
+def snapshot_records(pages: DataFrame) -> DataFrame:
+    """Distinct (source, snapshot_date, code, name) over every landed page (non-null codes)."""
+    return (json_records(pages.select("source", "snapshot_date", "response_id", "part_no", "body"))
+            .join(pages.select("response_id", "snapshot_date"), "response_id")
+            .where(F.col("code").isNotNull())
+            .select("source", "snapshot_date", "code", "name").distinct())
+
+
+def snapshot_changes(pages: DataFrame) -> DataFrame:
+    """Directory churn between consecutive landed snapshots of each source.
+
+    One row per source and snapshot date that has an earlier snapshot:
+    ``added`` codes not listed the previous day, ``removed`` codes no longer
+    listed, ``renamed`` codes listed both days whose set of names changed.
+    Dates are paired on a small table of distinct (source, date); the
+    (code, name) rows of both days meet in one null-safe full outer join and
+    are reduced per code and then per pair, so no snapshot or code is
+    gathered into one task.
+    """
+    recs = snapshot_records(pages)
+    order = Window.partitionBy("source").orderBy("snapshot_date")
+    pairs = (recs.select("source", "snapshot_date").distinct()
+             .withColumn("prev_date", F.lag("snapshot_date").over(order))
+             .where(F.col("prev_date").isNotNull()))
+    cur = recs.join(pairs, ["source", "snapshot_date"]).select(
+        "source", "snapshot_date", "prev_date", "code", "name", F.lit(True).alias("in_cur"))
+    prev = (recs.withColumnRenamed("snapshot_date", "prev_date").join(pairs, ["source", "prev_date"])
+            .select(F.col("source").alias("p_source"), F.col("snapshot_date").alias("p_date"),
+                    F.col("prev_date").alias("p_prev"), F.col("code").alias("p_code"),
+                    F.col("name").alias("p_name"), F.lit(True).alias("in_prev")))
+    cond = ((cur["source"] == prev["p_source"]) & (cur["snapshot_date"] == prev["p_date"])
+            & (cur["prev_date"] == prev["p_prev"]) & (cur["code"] == prev["p_code"])
+            & cur["name"].eqNullSafe(prev["p_name"]))
+    both = cur.join(prev, cond, "full").select(
+        F.coalesce("source", "p_source").alias("source"),
+        F.coalesce("snapshot_date", "p_date").alias("snapshot_date"),
+        F.coalesce("prev_date", "p_prev").alias("prev_date"),
+        F.coalesce("code", "p_code").alias("code"),
+        F.coalesce("in_cur", F.lit(False)).alias("in_cur"),
+        F.coalesce("in_prev", F.lit(False)).alias("in_prev"))
+    per_code = both.groupBy("source", "snapshot_date", "prev_date", "code").agg(
+        F.max("in_cur").alias("listed_now"), F.max("in_prev").alias("listed_before"),
+        F.max(F.col("in_cur") != F.col("in_prev")).alias("names_differ"))
+    return per_code.groupBy("source", "snapshot_date", "prev_date").agg(
+        F.count_if(F.col("listed_now") & ~F.col("listed_before")).cast("long").alias("added"),
+        F.count_if(~F.col("listed_now") & F.col("listed_before")).cast("long").alias("removed"),
+        F.count_if(F.col("listed_now") & F.col("listed_before") & F.col("names_differ"))
+         .cast("long").alias("renamed"))
