@@ -21,10 +21,7 @@ def _records(path, name):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_root):
-    path = data_root if request.param == "odd" else os.path.join(data_root, request.param)
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "testdata", "odd") \
-        if request.param == "odd" and not os.path.isdir(os.path.join(data_root, "odd")) \
-        else (os.path.join(data_root, request.param))
+    path = os.path.join(data_root, request.param)
     heads = _records(path, "head_list")
     branches = _records(path, "branch_list")
     aliases = _records(path, "aliases")
