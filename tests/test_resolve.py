@@ -99,9 +99,10 @@ def test_strategies_agree_on_odd_tables(spark, data_root):
     path = os.path.join(data_root, "odd")
     b, h, a = tb.branch_list(spark, path), tb.head_list(spark, path), tb.aliases(spark, path)
     cols = ["code", "name", "head_name", "matched_by"]
-    results = [sorted(tuple(r) for r in resolve_heads(b, h, a, strategy=s).select(*cols).collect())
+    from collections import Counter
+    results = [Counter(tuple(r) for r in resolve_heads(b, h, a, strategy=s).select(*cols).collect())
                for s in ("broadcast", "shuffle")]
     assert results[0] == results[1]
-    cands = [sorted(tuple(r) for r in candidate_heads(b.select("code", "name"), h, strategy=s).collect())
+    cands = [Counter(tuple(r) for r in candidate_heads(b.select("code", "name"), h, strategy=s).collect())
              for s in ("broadcast", "shuffle")]
     assert cands[0] == cands[1]
