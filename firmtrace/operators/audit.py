@@ -89,7 +89,7 @@ def approx_group_branch_counts(chain: DataFrame, rsd: float = 0.01,
     cardinalities are where a sketch's register collisions weigh most, so
     groups estimated below ``exact_below`` are counted exactly from their
     distinct (group, code) pairs; above it the estimate's relative standard
-    error is ``rsd``.  The two columns read are checkpointed once.
+    error is ``rsd``.  The two columns read are written once.
     """
     pairs = materialize(chain.where(F.col("group_name").isNotNull()).select("group_name", "code"))
     est = pairs.groupBy("group_name").agg(F.approx_count_distinct("code", rsd).alias("__est"))

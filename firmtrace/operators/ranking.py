@@ -3,7 +3,7 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the frame is range-partitioned and sorted by Spark, each row records
 its partition id and its index inside the partition, the table is
-checkpointed so those numbers are fixed, and a position is the row's index
+written once so those numbers are fixed, and a position is the row's index
 plus the number of rows in earlier partitions.  Only one row per partition
 is aggregated on the way.  A row-order tiebreak spreads identical rows over
 several range partitions, so copies of one row never pile up in one task;

@@ -24,8 +24,8 @@ is an equi-join probe.  Two physical strategies give the same answer:
 ``auto`` picks ``broadcast`` when the dictionary's row count and number of
 distinct key lengths are within the given bounds.  Only the per-length row
 counts of the dictionary reach the driver; their number is bounded by the
-longest name.  The dictionary itself is checkpointed once, since every probe
-reads it.
+longest name.  The dictionary itself is written once as a table, since every
+probe reads it.
 """
 
 from __future__ import annotations

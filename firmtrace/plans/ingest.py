@@ -39,7 +39,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_path: str
                      quarantine_path: str) -> IngestResult:
     """Land valid pages per (source, snapshot_date); quarantine rejected ones with a reason.
 
-    Every response is judged once (the verdicts are checkpointed) and both
+    Every response is judged once (the verdicts are written) and both
     outputs are written from that.  Re-ingesting a day replaces only that
     day's partitions; bodies are stored exactly as received.
     """
