@@ -25,6 +25,7 @@ from firmtrace.plans.searchlog import (
     batch_search_requests as answer_search_log,
     dedup_search_requests as dedup_log,
     keyword_group_footprints as footprints_per_term,
+    zero_hit_terms as terms_without_hits,
 )
 from firmtrace.sources import group_map as gm
 from firmtrace.sources import responses as rp
@@ -337,3 +338,9 @@ def keyword_group_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group footprint of every distinct searched term."""
     return footprints_per_term(_chain(spark, tables_dir),
                                tb.read_table(spark, tables_dir, "search_requests"))
+
+
+def zero_hit_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched terms that find nothing, with request counts per client."""
+    return terms_without_hits(_chain(spark, tables_dir),
+                              tb.read_table(spark, tables_dir, "search_requests"))

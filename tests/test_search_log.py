@@ -102,3 +102,23 @@ def test_keyword_group_footprints_small_scale(spark, data_root):
     got = {(r["search_term"], r["group_name"], r["head_name"], r["branch_count"])
            for r in rows(jobs.keyword_group_footprints(spark, path))}
     assert got == exp
+
+
+def test_zero_hit_terms_small_scale(spark, data_root):
+    from collections import Counter
+    path = os.path.join(data_root, "sf0.001")
+    chain = _chain(path)
+    reqs = brute.dedup_requests(_records(path, "search_requests"))
+    clients = {r["request_id"]: r["client"] for r in _records(path, "search_requests")}
+    hit = {}
+    exp = Counter()
+    for r in reqs:
+        t = r["search_term"]
+        if t is None:
+            continue
+        if t not in hit:
+            hit[t] = bool(brute.capped(chain, t, 1))
+        if not hit[t]:
+            exp[(t, clients[r["request_id"]])] += 1
+    got = {(r["search_term"], r["client"]): r["requests"] for r in rows(jobs.zero_hit_terms(spark, path))}
+    assert got == dict(exp)
