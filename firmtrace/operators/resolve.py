@@ -182,8 +182,13 @@ def attach_best_match(df: DataFrame, key_col: str, dictionary: DataFrame, *,
     profile = _length_profile(dictionary)
     lengths = [n for n, _ in profile]
     chosen = choose_strategy(profile, strategy, broadcast_keys, max_length_joins)
-    probe = _probe_broadcast if chosen == "broadcast" else _probe_shuffle
-    out, best, totals = probe(df, key_col, dictionary, lengths, sums)
+    if chosen == "broadcast":
+        out, best, totals = _probe_broadcast(df, key_col, dictionary, lengths, sums)
+    else:
+        # The keyed rows feed both the distinct keys and the join back; writing
+        # them once keeps the name decoding to a single pass over the rows.
+        df = materialize(df, "keyed")
+        out, best, totals = _probe_shuffle(df, key_col, dictionary, lengths, sums)
     keep = [c for c in df.columns]
     return out.select(*[F.col(c) for c in keep], best.alias(out_col), *totals)
 
