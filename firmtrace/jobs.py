@@ -296,6 +296,12 @@ def group_expansion(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT
     return search.group_expansion(chain, search.capped_hits(chain, keyword).drop("position"))
 
 
+def group_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parent group: listed heads, resolved heads, branch rows and distinct codes."""
+    return hierarchy.group_rollup(_chain(spark, tables_dir), tb.head_list(spark, tables_dir),
+                                  tb.firm_groups(spark, tables_dir))
+
+
 def group_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch rows per group and head office over the whole chain."""
     return hierarchy.group_footprint(_chain(spark, tables_dir))

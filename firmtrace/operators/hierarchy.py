@@ -93,3 +93,28 @@ def head_group_rows(heads: DataFrame, group_map: DataFrame) -> DataFrame:
     """Each head's parent groups by exact raw name; heads without a group keep one null row."""
     h = heads.select("ord", "name")
     return attach_groups(h, group_map, on="name").select("ord", "name", "group_name")
+
+
+def group_rollup(chain: DataFrame, heads: DataFrame, group_map: DataFrame) -> DataFrame:
+    """One row per parent group of the map: listed heads, resolved heads, branch rows, codes.
+
+    ``listed_heads`` counts the group's firms that name a listed head exactly;
+    ``resolved_heads`` the distinct head offices its chain rows resolve to;
+    ``branch_rows`` its chain rows (a firm mapped twice counts its branches
+    twice); ``distinct_codes`` the distinct branch codes among them.  Groups
+    without branches appear with zeros.  Distinct counts run as two-phase
+    aggregations, so a group holding much of the chain is never gathered.
+    """
+    mapped = group_map.where(F.col("group_name").isNotNull()).select("firm", "group_name")
+    names = heads.where(F.col("name").isNotNull()).select(F.col("name").alias("firm")).distinct()
+    listed = (mapped.join(names, "firm", "left_semi").groupBy("group_name")
+              .agg(F.countDistinct("firm").alias("listed_heads")))
+    rows = (chain.where(F.col("group_name").isNotNull()).groupBy("group_name")
+            .agg(F.countDistinct("head_name").alias("resolved_heads"),
+                 F.count(F.lit(1)).alias("branch_rows"),
+                 F.countDistinct("code").alias("distinct_codes")))
+    groups = mapped.select("group_name").distinct()
+    return (groups.join(listed, "group_name", "left").join(rows, "group_name", "left")
+            .select("group_name",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("listed_heads", "resolved_heads", "branch_rows", "distinct_codes")]))

@@ -202,3 +202,17 @@ def test_keyword_search_family(spark, case, keyword):
     ordered = sorted(rows(search.ordered_footprint(result.footprint)), key=lambda r: r["position"])
     exp_order = sorted(exp_fp, key=lambda r: (r["group_name"], -r["branch_count"], r["head_name"] or ""))
     assert [tuple(r[c] for c in cols) for r in ordered] == [tuple(r[c] for c in cols) for r in exp_order]
+
+
+def test_group_rollup(spark, case):
+    names = {h["name"] for h in case["heads"] if h["name"] is not None}
+    groups = {g["group_name"] for g in case["groups"] if g["group_name"] is not None}
+    exp = {}
+    for g in groups:
+        firms = {m["firm"] for m in case["groups"] if m["group_name"] == g}
+        rows_g = [r for r in case["chain"] if r["group_name"] == g]
+        exp[g] = (len(firms & names), len({r["head_name"] for r in rows_g if r["head_name"] is not None}),
+                  len(rows_g), len({r["code"] for r in rows_g if r["code"] is not None}))
+    got = {r["group_name"]: (r["listed_heads"], r["resolved_heads"], r["branch_rows"], r["distinct_codes"])
+           for r in rows(jobs.group_rollup(spark, case["path"]))}
+    assert got == exp
