@@ -2,29 +2,26 @@
 
 Lineage is cut by writing intermediate tables to the folder the cluster
 names in ``spark.checkpoint.dir`` (shared storage), never with local
-checkpoints.  Only when a session has no checkpoint folder at all (a laptop or
-a test) does the library create one of its own.
+checkpoints.  A session without a checkpoint folder gets one under its
+warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Intermediate tables written by this process and not yet released.
+_written: list[str] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` or created if unset."""
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` or the warehouse if unset."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="firmtrace-checkpoint-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -37,11 +34,27 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
+    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/firmtrace-{label}-{uuid.uuid4().hex}"
+
+
+def mark() -> int:
+    """A point in time for :func:`release`: the number of intermediate tables so far."""
+    return len(_written)
+
+
+def release(spark: SparkSession, since: int = 0) -> None:
+    """Delete the intermediate tables this process wrote after ``since``.
+
+    Call it when the DataFrames that read them have been written or collected.
+    """
+    while len(_written) > since:
+        target = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
