@@ -9,7 +9,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[*]")
                .appName("firmtrace-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -17,6 +17,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -24,18 +25,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
-
-
-def tables_dir(root, name):
-    return os.path.join(root, name)
-
-
-def rows(df):
-    return [r.asDict(recursive=True) for r in df.collect()]
-
-
-def as_multiset(records, cols):
-    from collections import Counter
-    return Counter(tuple(r[c] for c in cols) for r in records)
+    return os.environ["TEST_DATA_DIR"]

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import rows
+from tables import rows
 from firmtrace import jobs
 from firmtrace.plans import build, publish
 from firmtrace.plans.ingest import ingest_responses

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import rows
+from tables import rows
 from firmtrace import jobs, sql
 
 TABLES = ("head_list", "branch_list", "aliases", "firm_groups", "search_requests")

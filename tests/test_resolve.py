@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import rows
+from tables import rows
 from firmtrace.operators.resolve import resolve_heads
 
 HEADS = [(0, "元大"), (1, "元大期貨"), (2, "臺銀證券"), (3, "台中銀"), (4, "犇亞證券"),

@@ -4,7 +4,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
-from conftest import rows
+from tables import rows
 from firmtrace.operators.multisearch import build_index
 from firmtrace.sources import responses as rp
 from firmtrace.streaming import answers as ans
