@@ -28,20 +28,15 @@ UNDETERMINED = "und"
 
 
 def presence(texts: list[str]) -> np.ndarray:
-    """A row for each text: 1 in the column of every n-gram that it holds, letters in lower case."""
+    """A row for each text: 1 in the column of every n-gram that it holds."""
     rows = np.zeros((len(texts), COLUMNS), np.float32)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    first = np.repeat(np.arange(len(texts), dtype=np.int64) * COLUMNS, lengths)
-    flat, code = rows.reshape(-1), np.zeros(len(chars), np.uint32)
-    for n in range(1, MAX_N + 1):
-        if len(chars) < n:
-            break
-        end = len(chars) - n + 1
-        code = code[:end] * np.uint32(0x9E3779B1) + chars[n - 1:] + np.uint32(n)
-        column = (code * np.uint32(0x85EBCA6B)) >> np.uint32(32 - COLUMNS.bit_length() + 1)
-        same = first[:end] == first[n - 1:]
-        flat[(first[:end] + column)[same]] = 1
+    shift = np.uint32(33 - COLUMNS.bit_length())
+    for row, text in zip(rows, texts):
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        code = np.zeros(len(chars) + 1, np.uint32)
+        for n in range(1, min(MAX_N, len(chars)) + 1):
+            code = code[:-1] * np.uint32(0x9E3779B1) + chars[n - 1:] + np.uint32(n)
+            row[(code * np.uint32(0x85EBCA6B)) >> shift] = 1
     return rows
 
 
@@ -138,10 +133,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     return docs.mapInArrow(predict, schema)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.25) -> DataFrame:
     """The rows of ``docs`` whose text has a language: not ``und``, and scored at least ``min_score``.
 
-    A score of 0.5 is where a language's regression says neither yes nor no.
+    A score of 0.5 is where a language's regression says neither yes nor no;
+    short or mixed texts of a known language come somewhat lower.
     """
     own = docs.select(F.struct(*docs.columns).alias("row"), "text")
     known = predict_languages(own, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
