@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.llm import language, mixing, packing, secrets, simhash, tokens
+from firmtrace.llm import language, mixing, packing, rules, secrets, simhash, tokens, topk
 from firmtrace.sources.tables import read_table
-from firmtrace.storage import scratch_dir
+from firmtrace.storage import materialize, scratch_dir
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,15 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products for every twentieth vector against all others."""
+    return topk.top_matches(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether it is kept, by rules learned from the quality labels."""
+    statistics = materialize(rules.text_statistics(read_table(spark, tables_dir, "documents")), "statistics")
+    learned = rules.train(statistics, read_table(spark, tables_dir, "labels"))
+    return rules.judge_quality(statistics, learned)
