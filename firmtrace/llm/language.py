@@ -88,10 +88,14 @@ def train(labelled: DataFrame, per_language: int = 300, n_landmarks: int = 96) -
     (512 bytes each) reach the driver.  Null labels and texts are left out;
     without any labelled text there is no model.
     """
+    hashed = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+              .select("text", "lang", F.xxhash64("text").alias("pick")))
+    # The texts stay where they are: hashes alone decide which of them are in the sample,
+    # and what is broadcast is one row per language, like the model itself.
     order = Window.partitionBy("lang").orderBy("pick")
-    picked = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .select("text", "lang", F.xxhash64("text").alias("pick"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("text", "lang", "pick"))
+    cutoffs = (hashed.select("lang", "pick").distinct().withColumn("n", F.row_number().over(order))
+               .where(F.col("n") <= per_language).groupBy("lang").agg(F.max("pick").alias("last")))
+    picked = hashed.join(F.broadcast(cutoffs), "lang").where("pick <= last").select("text", "lang", "pick")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -100,7 +104,8 @@ def train(labelled: DataFrame, per_language: int = 300, n_landmarks: int = 96) -
             yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), batch.column("lang"), batch.column("pick")],
                                              ["bits", "lang", "pick"])
 
-    sample = sorted((r.lang, r.pick, bytes(r.bits)) for r in picked.mapInArrow(packed, "bits binary, lang string, pick long").collect())
+    rows = picked.mapInArrow(packed, "bits binary, lang string, pick long").dropDuplicates(["lang", "pick"])
+    sample = sorted((r.lang, r.pick, bytes(r.bits)) for r in rows.collect())
     if not sample:
         return None
     rows = np.unpackbits(np.frombuffer(b"".join(b for *_, b in sample), np.uint8)).reshape(-1, COLUMNS)
