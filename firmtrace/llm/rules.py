@@ -149,13 +149,15 @@ def passes(rules: list[Rule]) -> Column:
 def train(statistics: DataFrame, labels: DataFrame, most_rows: int = 20_000, **options) -> list[Rule]:
     """Learn from ``statistics`` joined to ``labels(doc_id, quality)``, where quality 0 is poor and 1 is good.
 
-    At most ``most_rows`` labelled texts, picked by a hash of their id, reach
-    the driver, as a few numbers each.  Null labels are left out.
+    About ``most_rows`` labelled texts at most, picked by a hash of their id,
+    reach the driver, as a few numbers each.  Null labels are left out.
     """
+    labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
+    share = min(1.0, most_rows / max(1, labelled.count()))
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     features = [F.expr(sql).alias(name) for name, sql in FEATURES.items()]
-    sample = (statistics.join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
-              .select("quality", F.xxhash64("doc_id").alias("pick"), *features)
-              .orderBy("pick", "quality", *FEATURES).limit(most_rows).toPandas())
+    sample = statistics.join(picked, "doc_id").select("doc_id", "quality", *features).toPandas()
+    sample = sample.sort_values(["doc_id", "quality", *FEATURES])
     return learn_rules({f: sample[f].to_numpy(np.float64) for f in FEATURES}, sample["quality"].to_numpy() == 0, **options)
 
 
