@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.llm import language, mixing, packing, rules, secrets, simhash, tokens, topk
+from firmtrace.llm import language, mixing, packing, repeats, rules, secrets, simhash, tokens, topk
 from firmtrace.sources.tables import read_table
 from firmtrace.storage import materialize, scratch_dir
 
@@ -22,6 +22,12 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words removed from every document because an earlier one holds their 13-word windows, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, by their id, that language models never learn from."""
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(4)) == 2
