@@ -114,7 +114,7 @@ def _packed(*parts) -> bytes:
     import zstandard
 
     raw = [p if isinstance(p, bytes) else p.tobytes() for p in parts]
-    return zstandard.compress(struct.pack(f"{len(raw)}q", *map(len, raw)) + b"".join(raw), 5)
+    return zstandard.compress(struct.pack(f"{len(raw)}q", *map(len, raw)) + b"".join(raw), 3)
 
 
 def _unpacked(block: bytes, kinds: tuple) -> list:
@@ -252,7 +252,7 @@ def _merged(keys, values, new_keys, new_values) -> tuple[np.ndarray, np.ndarray]
     return keys[order], values[order]
 
 
-def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 24 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
     """``doc_id, text_sum, at, n``: runs of words of ``docs(doc_id, text)`` that smaller ids hold, window by window.
 
     ``text_sum`` is a checksum of the text, so that rows that share an id keep
@@ -285,7 +285,7 @@ def text_sum(text):
     return F.crc32(F.coalesce(text, F.lit("")))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 24 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for each row of ``docs(doc_id, text)``.
 
     Every word in a window of ``window`` words that also starts in a document
