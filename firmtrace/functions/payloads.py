@@ -4,12 +4,15 @@ Spark's JSON readers are lenient by design (single quotes, ``NaN``, trailing
 text after the first value), so strict RFC 8259 validation runs as an
 Arrow-batched pandas UDF over the standard library's parser, configured to
 reject the non-standard constants.  The UDF only returns a verdict and a
-record count; records themselves are parsed by Spark's ``from_json``.
+record count.  Records are parsed by Spark's ``from_json``; only pages beyond
+its parser's limits (numbers of over 1,000 digits, nesting over 1,000 deep) are
+split by :func:`split_records`.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -44,7 +47,8 @@ def body_verdict(body: str | None) -> tuple[bool, int | None, str | None]:
     if text[0] == "<":
         return False, None, "html_body"
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        # Numbers stay text: only their form matters, and integers may have any length.
+        value = json.loads(text, parse_constant=_reject_constant, parse_int=str, parse_float=str)
     except json.JSONDecodeError as err:
         if err.msg.startswith("Extra data"):
             return False, None, "trailing_text"
@@ -80,11 +84,43 @@ def response_verdict(status: Column, body: Column) -> Column:
 
     Error statuses are rejected without parsing their bodies.
     """
-    v = json_array_verdict(body)
     bad_status = status >= F.lit(400)
+    v = json_array_verdict(F.when(~bad_status, body))
     return F.struct(
         (~bad_status & v["ok"]).alias("valid"),
         F.when(~bad_status & v["ok"], v["n_records"]).alias("n_records"),
         F.when(bad_status, F.concat(F.lit("http_status_"), status.cast("string")))
          .otherwise(v["reason"]).alias("reason"),
     )
+
+
+RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+
+
+def split_records(body: str) -> list[dict[str, str | None]]:
+    """The objects of a valid array: strings unescaped, null as None, other values as their JSON text."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
+    skip = re.compile(r"[ \t\n\r,:\[]*")
+    records, at = [], skip.match(body).end()
+    while body[at] == "{":
+        record, at = {}, skip.match(body, at + 1).end()
+        while body[at] != "}":
+            key, at = decoder.raw_decode(body, at)
+            start = re.compile(r"[ \t\n\r:]*").match(body, at).end()
+            value, at = decoder.raw_decode(body, start)
+            record[key] = value if value is None or body[start] == '"' else body[start:at]
+            at = skip.match(body, at).end()
+        records.append(record)
+        at = skip.match(body, at + 1).end()
+    return records
+
+
+@F.pandas_udf(RECORDS_TYPE)
+def _split_bodies(bodies: pd.Series) -> pd.Series:
+    return bodies.map(lambda b: None if b is None else split_records(b))
+
+
+def page_records(body: Column) -> Column:
+    """The records of a valid page as an array of maps, whatever the size of its numbers or its nesting."""
+    parsed = F.from_json(body, RECORDS_TYPE)
+    return F.coalesce(parsed, _split_bodies(F.when(parsed.isNull(), body)))

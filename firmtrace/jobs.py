@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtrace.functions.text import decode_entities, match_key
-from firmtrace.operators import audit, hierarchy, search
+from firmtrace.operators import audit, hierarchy, history, search
 from firmtrace.operators.hierarchy import chain_sort_keys
 from firmtrace.operators.ranking import with_position
 from firmtrace.operators.resolve import resolve_heads
@@ -110,10 +110,9 @@ def _publish_directory(spark: SparkSession, d: str, root: str) -> build_plan.Bui
 
 
 def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the curated tables (twice, to show that a rebuild replaces) and return branches."""
+    """Publish the curated tables and return branches."""
     root = scratch_dir(spark, "curated")
     _publish_directory(spark, tables_dir, root)
-    _publish_directory(spark, tables_dir, root)
     return (spark.read.parquet(publish.table_location(root, "branches"))
             .select("code", "name", "address", "phone", "head_name"))
 
@@ -214,6 +213,27 @@ def approx_group_branch_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return audit.approx_group_branch_counts(_chain(spark, tables_dir))
 
 
+# -- history ------------------------------------------------------------------
+
+def _dated(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tb.read_table(spark, d, "branch_snapshots"), tb.head_list(spark, d), tb.aliases(spark, d)
+
+
+def head_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branches whose head office changed between the two newest snapshots."""
+    return history.head_moves(*_dated(spark, tables_dir))
+
+
+def branch_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every branch's details with the dates from and to which they held."""
+    return history.branch_history(*_dated(spark, tables_dir))
+
+
+def head_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heads that lost all branches between neighbouring snapshots, and who took them."""
+    return history.head_takeovers(*_dated(spark, tables_dir))
+
+
 # -- raw sources --------------------------------------------------------------
 
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -321,6 +341,14 @@ def search_chain(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KE
     return search.search_chain(chain, keyword).footprint
 
 
+def published_chain_search(spark: SparkSession, tables_dir: str,
+                           keywords: tuple[str, ...] = (DEFAULT_KEYWORD, "臺穎", "澄沛金控"),
+                           cap: int = search.DEFAULT_CAP) -> DataFrame:
+    """Publish the chain, then search it by name from a session that did not: hits per keyword, with positions."""
+    _publish_directory(spark, tables_dir, scratch_dir(spark, "curated"))
+    return search.search_keywords(publish.open_published_chain(spark.newSession()), keywords, cap).hits
+
+
 def search_answer(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD,
                   cap: int = search.DEFAULT_CAP) -> search.SearchResult:
     """Both halves of a keyword search (hits with positions, and footprint)."""

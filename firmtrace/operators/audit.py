@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmtrace.operators.resolve import KeyRules, candidate_heads
-from firmtrace.storage import materialize
 
 
 def head_branch_counts(resolved: DataFrame) -> DataFrame:
@@ -80,22 +79,14 @@ def group_map_conflicts(group_map: DataFrame) -> DataFrame:
             .where(F.col("map_rows") > 1))
 
 
-def approx_group_branch_counts(chain: DataFrame, rsd: float = 0.01,
-                               exact_below: int = 10_000) -> DataFrame:
-    """Distinct branch codes per group: a HyperLogLog++ estimate, exact for small groups.
+def approx_group_branch_counts(chain: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Distinct branch codes per group, estimated by one sketch a group.
 
-    The sketch pass merges fixed-size buffers map-side, so a group holding a
-    large share of the chain costs one small buffer per task.  Small
-    cardinalities are where a sketch's register collisions weigh most, so
-    groups estimated below ``exact_below`` are counted exactly from their
-    distinct (group, code) pairs; above it the estimate's relative standard
-    error is ``rsd``.  The two columns read are written once.
+    Sketches have a fixed size and merge before the shuffle, so a group that
+    holds a large share of the chain costs one small buffer per task.  With
+    2**14 registers the standard error is below 1%, and small groups come out
+    almost exactly.
     """
-    pairs = materialize(chain.where(F.col("group_name").isNotNull()).select("group_name", "code"))
-    est = pairs.groupBy("group_name").agg(F.approx_count_distinct("code", rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select("group_name")
-    exact = (pairs.where(F.col("code").isNotNull()).join(small, "group_name", "left_semi")
-             .distinct().groupBy("group_name").agg(F.count(F.lit(1)).alias("__exact")))
-    return (est.join(exact, "group_name", "left")
-            .select("group_name",
-                    F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("approx_branches")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("code", log2_registers))
+    return (chain.where(F.col("group_name").isNotNull()).groupBy("group_name")
+            .agg(sketch.cast("double").alias("approx_branches")))

@@ -14,7 +14,9 @@ hit groups, never a list collected on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,3 +113,12 @@ def search_chain(chain: DataFrame, keyword: str | None, cap: int = DEFAULT_CAP)
     hits = capped_hits(chain, keyword, cap)
     fp = footprint(chain, hits.drop("position"))
     return SearchResult(keyword=keyword, hits=hits, footprint=fp)
+
+
+def search_keywords(chain: DataFrame, keywords: Iterable[str], cap: int = DEFAULT_CAP) -> SearchResult:
+    """:func:`search_chain` for each distinct keyword, told apart by a column ``keyword``."""
+    found = [(k, search_chain(chain, k, cap)) for k in dict.fromkeys(keywords)]
+    hits, footprint = (reduce(DataFrame.unionByName, [getattr(r, part).select(F.lit(k).alias("keyword"), "*") for k, r in found])
+                       for part in ("hits", "footprint"))
+    columns = ["keyword", "position", *[c for c in hits.columns if c not in ("keyword", "position")]]
+    return SearchResult(keyword=None, hits=hits.select(*columns), footprint=footprint)

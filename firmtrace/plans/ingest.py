@@ -14,8 +14,8 @@ from firmtrace.sources.responses import (
 from firmtrace.storage import materialize
 
 
-QUARANTINE_SCHEMA = ("response_id BIGINT, snapshot_date DATE, part_no INT, fetched_at TIMESTAMP, "
-                     "status INT, reason STRING, source STRING")
+QUARANTINE_SCHEMA = ("response_id BIGINT, part_no INT, fetched_at TIMESTAMP, status INT, reason STRING, "
+                     "source STRING, snapshot_date DATE")
 
 
 @dataclass
@@ -29,10 +29,22 @@ class IngestResult:
     per_source: DataFrame
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Store rejected responses by source; re-ingesting a source replaces its rows."""
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source").parquet(path))
+def write_quarantine(judged: DataFrame, path: str) -> None:
+    """Store the rejected responses of ``judged`` by source and day; re-ingesting a day replaces its rows.
+
+    Every ingested day also gets a row without ``response_id``, so that a day
+    whose responses are all valid now is replaced as well.
+    """
+    rejected = rejected_from_judged(judged)
+    days = judged.select("source", "snapshot_date").distinct()
+    (rejected.unionByName(days, allowMissingColumns=True)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source", "snapshot_date").parquet(path))
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected responses of every ingested day."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).where(F.col("response_id").isNotNull())
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_path: str,
@@ -45,7 +57,7 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, landed_path: str
     """
     judged = materialize(with_verdicts(responses))
     land_snapshot(pages_from_judged(judged), landed_path)
-    write_quarantine(rejected_from_judged(judged), quarantine_path)
+    write_quarantine(judged, quarantine_path)
     landed = read_landed(spark, landed_path)
     return IngestResult(landed_path=landed_path, quarantine_path=quarantine_path,
                         landed=landed, summary=snapshot_summary(landed),
@@ -56,7 +68,7 @@ def source_report(spark: SparkSession, landed_path: str, quarantine_path: str) -
     """Landed pages and rejected responses per source."""
     landed = read_landed(spark, landed_path).groupBy("source").agg(
         F.count(F.lit(1)).alias("landed_pages"))
-    rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).groupBy("source").agg(
+    rejected = read_quarantine(spark, quarantine_path).groupBy("source").agg(
         F.count(F.lit(1)).alias("rejected"))
     return (landed.join(rejected, "source", "full")
             .select("source", F.coalesce("landed_pages", F.lit(0)).alias("landed_pages"),

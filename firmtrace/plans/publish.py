@@ -4,8 +4,9 @@ Tables live under one root folder: ``heads``, ``branches`` (with the
 resolved ``head_name``) and ``firm_to_group``.  Each is written with
 overwrite, so rebuilding from the same inputs gives the same tables and an
 interrupted build is repaired by running it again.  The chain view is a SQL
-view over the curated tables, registered under a fixed name and replaced on
-every publish; readers open it without writing anything.
+view over the curated tables, stored in the catalog under a fixed name and
+replaced on every publish; any session of the catalog opens it by that name
+without writing anything.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def chain_view_sql(root: str, view_name: str = DEFAULT_VIEW) -> str:
     b = table_location(root, "branches")
     g = table_location(root, "firm_to_group")
     return (
-        f"CREATE OR REPLACE TEMPORARY VIEW {view_name} AS\n"
+        f"CREATE OR REPLACE VIEW {view_name} AS\n"
         "SELECT b.code, b.name, b.head_name, g.group_name, b.address\n"
         f"FROM parquet.`{b}` AS b\n"
         f"LEFT JOIN parquet.`{g}` AS g ON b.head_name = g.firm"
@@ -69,3 +70,10 @@ def open_chain(spark: SparkSession, root: str, view_name: str = DEFAULT_VIEW) ->
                 f"the chain is not built yet: curated table '{table}' is missing under {root}; "
                 "run a build first") from err
     return publish_chain_view(spark, root, view_name)
+
+
+def open_published_chain(spark: SparkSession, view_name: str = DEFAULT_VIEW) -> DataFrame:
+    """The chain that some session has published under ``view_name``; fail clearly when none has."""
+    if not spark.catalog.tableExists(view_name):
+        raise ChainNotBuiltError(f"the chain is not built yet: no view '{view_name}'; run a build first")
+    return spark.table(view_name)

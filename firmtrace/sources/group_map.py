@@ -19,7 +19,8 @@ from firmtrace.functions.text import trim_edges
 MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "<NA>")
 
 # The part of a line before the first '#' that is outside double quotes.
-BEFORE_COMMENT = r'^((?:[^"#]|"[^"]*(?:"|$))*)'
+# Possessive, so that a line of any length is read without backtracking.
+BEFORE_COMMENT = r'^((?:[^"#]++|"[^"]*+(?:"|$))*+)'
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 

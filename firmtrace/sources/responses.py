@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmtrace.functions.payloads import response_verdict
+from firmtrace.functions.payloads import page_records, response_verdict
 
 # Record keys of each source, in the order code, name, address, phone.
 SOURCE_KEYS = {
@@ -103,10 +103,11 @@ def land_snapshot(pages: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces exactly the (source, day) partitions
     present in ``pages`` and leaves every other day untouched.  Bodies are
-    stored as received.
+    stored as received.  Pages are gathered by day, but a day too large for one
+    task is written by several.
     """
     (pages.select(*[f.name for f in LANDED_SCHEMA.fields])
-     .repartition("source", "snapshot_date")
+     .hint("rebalance", "source", "snapshot_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source", "snapshot_date").parquet(path))
 
@@ -157,16 +158,13 @@ def _standard_keys(source_col):
     return expr.otherwise(F.array().cast("array<string>"))
 
 
-RECORD_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
-
-
 def exploded_records(pages: DataFrame) -> DataFrame:
     """One row per array element: page columns plus ``pos`` and the record map ``rec``.
 
     String values come out unescaped, JSON null as null and other values as
     their JSON text.
     """
-    parsed = pages.withColumn("__recs", F.from_json(F.col("body"), RECORD_MAPS))
+    parsed = pages.withColumn("__recs", page_records(F.col("body")))
     keep = [c for c in pages.columns if c != "body"]
     return parsed.select(*keep, F.posexplode("__recs").alias("pos", "rec"))
 
@@ -221,10 +219,10 @@ def snapshot_summary(pages: DataFrame) -> DataFrame:
 
 def snapshot_records(pages: DataFrame) -> DataFrame:
     """Distinct (source, snapshot_date, code, name) over every landed page (non-null codes)."""
-    return (json_records(pages.select("source", "snapshot_date", "response_id", "part_no", "body"))
-            .join(pages.select("response_id", "snapshot_date"), "response_id")
-            .where(F.col("code").isNotNull())
-            .select("source", "snapshot_date", "code", "name").distinct())
+    code, name = (_field(F.col("rec"), F.col("source"), i).alias(f) for i, f in enumerate(RECORD_FIELDS[:2]))
+    return (exploded_records(pages.select("source", "snapshot_date", "body"))
+            .select("source", "snapshot_date", code, name)
+            .where(F.col("code").isNotNull()).distinct())
 
 
 def snapshot_changes(pages: DataFrame) -> DataFrame:
@@ -232,15 +230,15 @@ def snapshot_changes(pages: DataFrame) -> DataFrame:
 
     One row per source and snapshot date that has an earlier snapshot:
     ``added`` codes not listed the previous day, ``removed`` codes no longer
-    listed, ``renamed`` codes listed both days whose set of names changed.
-    Dates are paired on a small table of distinct (source, date); the
+    listed, ``renamed`` codes listed both days whose set of names changed.  A
+    landed day without records is a snapshot that lists nothing.  Dates are paired on a small table of distinct (source, date); the
     (code, name) rows of both days meet in one null-safe full outer join and
     are reduced per code and then per pair, so no snapshot or code is
     gathered into one task.
     """
     recs = snapshot_records(pages)
     order = Window.partitionBy("source").orderBy("snapshot_date")
-    pairs = (recs.select("source", "snapshot_date").distinct()
+    pairs = (pages.select("source", "snapshot_date").distinct()
              .withColumn("prev_date", F.lag("snapshot_date").over(order))
              .where(F.col("prev_date").isNotNull()))
     cur = recs.join(pairs, ["source", "snapshot_date"]).select(
@@ -262,8 +260,10 @@ def snapshot_changes(pages: DataFrame) -> DataFrame:
     per_code = both.groupBy("source", "snapshot_date", "prev_date", "code").agg(
         F.max("in_cur").alias("listed_now"), F.max("in_prev").alias("listed_before"),
         F.max(F.col("in_cur") != F.col("in_prev")).alias("names_differ"))
-    return per_code.groupBy("source", "snapshot_date", "prev_date").agg(
+    changes = per_code.groupBy("source", "snapshot_date", "prev_date").agg(
         F.count_if(F.col("listed_now") & ~F.col("listed_before")).cast("long").alias("added"),
         F.count_if(~F.col("listed_now") & F.col("listed_before")).cast("long").alias("removed"),
         F.count_if(F.col("listed_now") & F.col("listed_before") & F.col("names_differ"))
          .cast("long").alias("renamed"))
+    return pairs.join(changes, ["source", "snapshot_date", "prev_date"], "left").fillna(
+        0, ["added", "removed", "renamed"])

@@ -4,23 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from firms import ALIASES, BRANCHES, HEADS
 from tables import rows
 from firmtrace.operators.resolve import resolve_heads
 
-HEADS = [(0, "元大"), (1, "元大期貨"), (2, "臺銀證券"), (3, "台中銀"), (4, "犇亞證券"),
-         (5, "港商麥格理"), (6, "台新"), (7, "新光"), (8, "測試")]
-ALIASES = [(0, "臺銀", "臺銀證券"), (1, "犇亞", "犇亞證券"), (2, "香港商麥格里", "港商麥格理"),
-           (3, "麥格里", "港商麥格理"), (4, "台中商銀", "台中銀")]
-BRANCHES = [
-    ("B01", "元大-松江", "元大"), ("B02", "元大 - 台北", "元大"), ("B03", "元大期貨-台中", "元大期貨"),
-    ("B04", "臺銀-鳳山", "臺銀證券"), ("B05", "台銀證券-新竹", "臺銀證券"),
-    ("B06", "&#29319;亞-網路", "犇亞證券"), ("B07", "&amp;#29319;亞-二號", "犇亞證券"),
-    ("B08", "台中商銀-員林", "台中銀"), ("B09", "香港商麥格里-台北", "港商麥格理"),
-    ("B10", "台新-高雄", "台新"), ("B11", "新光-台南", "新光"), ("B12", "測試-一號", "測試"),
-    ("B13", "無名-一號", None), ("B14", "元大新店", "元大"), ("B15", "元　大-板橋", None),
-    ("B16", None, None),
-]
-
 
 def _frames(spark, heads=HEADS, aliases=ALIASES, branches=None):
     h = spark.createDataFrame([(o, f"H{o}", n, None, None) for o, n in heads],
@@ -37,19 +24,19 @@ def test_golden_resolution(spark, strategy):
     got = {r["code"]: r for r in rows(resolve_heads(b, h, a, strategy=strategy))}
     for code, _, expected in BRANCHES:
         assert got[code]["head_name"] == expected, code
-    assert got["B06"]["name"] == "犇亞-網路"
-    assert got["B07"]["name"] == "&#29319;亞-二號"
-    assert got["B02"]["name"] == "元大 - 台北"
+    assert got["B06"]["name"] == "燊原-網路"
+    assert got["B07"]["name"] == "&#29130;原-二號"
+    assert got["B02"]["name"] == "澄川 - 台北"
     assert got["B04"]["matched_by"] == "alias" and got["B01"]["matched_by"] == "head"
     assert got["B13"]["matched_by"] is None
 
 
 @pytest.mark.parametrize("heads,branch,expected", [
     ([(0, "A   "), (1, "AB")], "AB-1", "A   "),
-    ([(0, "臺新"), (1, "台新")], "台新-1", "臺新"),
-    ([(0, "台中")], "台中商銀-1", "台中"),
+    ([(0, "臺昕"), (1, "台昕")], "台昕-1", "臺昕"),
+    ([(0, "台穗")], "台穗商行-1", "台穗"),
     ([(0, ""), (1, "AB")], "ZZ-1", ""),
-    ([(0, "&#29319;亞證券")], "犇亞證券-1", "&#29319;亞證券"),
+    ([(0, "&#29130;原證券")], "燊原證券-1", "&#29130;原證券"),
 ])
 @pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
 def test_priority_cases(spark, heads, branch, expected, strategy):

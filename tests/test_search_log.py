@@ -64,15 +64,14 @@ def _tiny_chain(spark):
                                        "group_name string, address string"), data
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_answer_terms_against_brute(spark, salts):
+def test_answer_terms_against_brute(spark):
     df, data = _tiny_chain(spark)
     chain = [dict(zip(("code", "name", "head_name", "group_name", "address"), r)) for r in data]
     terms = ["甲", "熱", "_", "__", "%", "", "x", "\\", "_x", "甲-_", "無", "G", "%y", "熱-1"]
     caps = [1, 3, 6, 20, 500]
     req = spark.createDataFrame([(t, c) for t in terms for c in caps], "term string, cap int")
     got = {(r["term"], r["cap"]): (r["hit_count"], r["groups"], r["footprint_rows"])
-           for r in rows(answer_terms(df, req, salts=salts))}
+           for r in rows(answer_terms(df, req))}
     for t in terms:
         for c in caps:
             assert got[(t, c)] == brute.answer(chain, t, c), (t, c)

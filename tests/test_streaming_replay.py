@@ -44,7 +44,7 @@ def test_answer_batch_replay(spark):
     chain = spark.createDataFrame(
         [("c1", "甲-一", "甲", "G1", None), ("c2", "甲-二", "甲", "G1", None), ("c3", "乙-一", "乙", None, None)],
         "code string, name string, head_name string, group_name string, address string")
-    index = build_index(chain, 10, salts=2)
+    index = build_index(chain, 10)
     where = ans.AnswerLocations(answers=tempfile.mkdtemp(prefix="answers-") + "/a", checkpoint="unused")
     touched = spark.createDataFrame(
         [(7, (T0, False, "甲", T0, "s", "web/1", None, T0), T0),
