@@ -6,6 +6,7 @@ from collections import Counter
 
 from tables import rows
 from firmtrace.operators.multisearch import build_index
+from firmtrace.plans.searchlog import batch_search_requests
 from firmtrace.sources import responses as rp
 from firmtrace.streaming import answers as ans
 from firmtrace.streaming.ingest import IngestLocations, land_micro_batch, landed_summary
@@ -57,3 +58,17 @@ def test_answer_batch_replay(spark):
     ans.answer_micro_batch(index, touched, 0, where)
     assert _bag(ans.read_answers(spark, where.answers)) == once
     assert once == Counter({(7, "甲", 2, 1, 2): 1})
+
+
+def test_earlier_row_in_a_later_file_replaces_the_answer(spark, tmp_path):
+    """A request counts by its earliest-received row, in whatever order the rows arrive."""
+    # Made-up chain and request rows for the test.
+    chain = spark.createDataFrame([("c1", "甲-一", "甲", "G1", None), ("c2", "乙-一", "乙", "G2", None), ("c3", "乙-二", "乙", "G2", None)],
+                                  "code string, name string, head_name string, group_name string, address string")
+    late, early = ([(7, T0, T0 + dt.timedelta(hours=h), "s", "web/1", keyword, None)] for h, keyword in ((2, "甲"), (1, "乙")))
+    where = ans.AnswerLocations(answers=str(tmp_path / "answers"), checkpoint=str(tmp_path / "checkpoint"))
+    for batch in (late, early):
+        spark.createDataFrame(batch, ans.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "requests"))
+        ans.answer_until_drained(spark, str(tmp_path / "requests"), chain, where)
+    expected = batch_search_requests(chain, spark.createDataFrame(late + early, ans.REQUEST_SCHEMA))
+    assert _bag(ans.read_answers(spark, where.answers)) == _bag(expected) == Counter({(7, "乙", 2, 1, 2): 1})
