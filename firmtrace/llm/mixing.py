@@ -62,8 +62,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                     F.xxhash64("doc_id", "text").alias("key")), "sizes")
     ranges = max(1, -(-sized.count() // rows_per_range))
-    sized = sized.withColumn("range", F.pmod(F.shiftrightunsigned("key", 8), F.lit(1 << 52)) * ranges / (1 << 52))
-    sized = sized.withColumn("range", F.floor("range"))
+    # 31 bits of the key, so that the product fits a long with up to 2^32 ranges.
+    sized = sized.withColumn("range", F.shiftright(F.shiftrightunsigned("key", 33) * F.lit(ranges), 31))
     sums = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     by_range = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("source", "range", F.coalesce(F.sum("range_size").over(by_range), F.lit(0)).alias("words_before"),
