@@ -5,7 +5,9 @@ document with a smaller id.  Comparing every document with an index of all
 others would grow with the square of the corpus, so texts are dealt to shards by
 content: a window belongs to the shard of its anchor, the word that comes first
 in a fixed order of all words.  Equal windows have equal anchors and meet.
-Neighbouring windows mostly share their anchor and travel as one segment.
+Neighbouring windows mostly share their anchor and travel as one segment.  An
+anchor that stands in too many different windows for one shard is crowded: its
+windows are dealt by all their words instead, and equal ones still meet.
 
 Each shard builds an FM-index of its distinct segments and streams their words
 through it.  Ranges found for whole windows give the smallest document id for
@@ -74,20 +76,61 @@ def anchors(codes: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:
+def window_codes(codes: np.ndarray, window: int) -> np.ndarray:
+    """For each window start, a 64-bit code of all words of the window."""
+    known = 1
+    while known < window:
+        step = min(known, window - known)
+        codes, known = _mixed(codes[:-step] * ODD + codes[step:]), known + step
+    return codes
+
+
+def _joined(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as one, with first and last (exclusive) byte, code and text number of every word."""
+    raw = b"\n".join(texts).translate(bytes(32 if b in SEPARATORS else b for b in range(256)))
+    begins, ends, codes = word_codes(np.frombuffer(raw, np.uint8))
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return raw, begins, ends, codes, np.searchsorted(offsets, begins, side="right") - 1
+
+
+def crowded_anchors(docs: DataFrame, window: int, limit: int) -> tuple[np.ndarray, int]:
+    """Anchors of more than ``limit`` different windows in ``docs(text)``, sorted, and the number of those windows.
+
+    Large numbers are estimated from the windows whose code is a multiple of
+    some number: copies of a window are all in or all out, and count once.
+    """
+    every = min(64, max(1, limit // 256))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, max_bytes=6 << 20):
+            _, begins, ends, codes, doc = _joined(utf8(batch.column("text")))
+            if len(codes) < window:
+                continue
+            code = window_codes(codes, window)
+            chosen = (doc[:len(code)] == doc[window - 1:]) & (code % np.uint64(every) == 0)
+            anchor = anchors(codes, ends - begins, window)
+            yield pa.RecordBatch.from_arrays([pa.array(c[chosen].view(np.int64)) for c in (anchor, code)], ["anchor", "code"])
+
+    found = (docs.select("text").mapInArrow(read, "anchor long, code long").distinct()
+             .groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > limit // every).collect())
+    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64)), every * sum(r.n for r in found)
+
+
+def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int,
+              crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each shard a block of segments: their words, and the document and first word of each."""
     for batch in pieces(batches, max_bytes=6 << 20):
         ids = batch.column("doc_id").fill_null(LAST_ID).to_numpy(zero_copy_only=False)
         sums = batch.column("text_sum").to_numpy(zero_copy_only=False)
         texts = utf8(batch.column("text"))
-        raw = b"\n".join(texts).translate(bytes(32 if b in SEPARATORS else b for b in range(256)))
-        begins, ends, codes = word_codes(np.frombuffer(raw, np.uint8))
+        raw, begins, ends, codes, doc = _joined(texts)
         if len(codes) < window:
             continue
-        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        doc = np.searchsorted(offsets, begins, side="right") - 1
         first_word = np.searchsorted(doc, np.arange(len(texts)))
         anchor = anchors(codes, ends - begins, window)
+        if len(crowded):
+            slot = np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)
+            anchor = np.where(crowded[slot] == anchor, window_codes(codes, window), anchor)
         whole = doc[:len(anchor)] == doc[window - 1:]
         new = np.ones(len(anchor), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | ~whole[:-1]
@@ -252,18 +295,28 @@ def _merged(keys, values, new_keys, new_values) -> tuple[np.ndarray, np.ndarray]
     return keys[order], values[order]
 
 
-def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
-    """``doc_id, text_sum, at, n``: runs of words of ``docs(doc_id, text)`` that smaller ids hold, window by window.
+def dealt_segments(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """``shard, block``: the segments of ``docs(doc_id, text, text_sum)``, in shards of about ``shard_bytes`` of text.
 
-    ``text_sum`` is a checksum of the text, so that rows that share an id keep
-    their own runs.  Runs may overlap.  A null id is ``LAST_ID``.
+    No anchor brings a shard more than about a sixteenth of the different windows that it is meant to hold.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = total // shard_bytes + 1
+    crowded, alone = crowded_anchors(docs, window, shard_bytes // 128)
+    # Windows that travel alone bring all their words, of about 8 bytes.
+    shards = (total + 8 * window * alone) // shard_bytes + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _segments(batches, window, shards)
+        return _segments(batches, window, shards, crowded)
+
+    return docs.mapInArrow(deal, "shard int, block binary")
+
 
+def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
+    """``doc_id, text_sum, at, n``: runs of words of ``docs(doc_id, text)`` that smaller ids hold, window by window.
+
+    ``text_sum`` is a checksum of the text, so that rows that share an id keep
+    their own runs.  Runs may overlap.  A null id is ``LAST_ID``.
+    """
     def search(table: pa.Table) -> pa.Table:
         held, waiting, size = _Shard(window), [], 0
         for block in table.column("block"):
@@ -277,7 +330,7 @@ def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 <<
         return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("doc_id", "text_sum", "at", "n"), held.repeats())})
 
     own = docs.select(F.col("doc_id").cast("long"), "text", text_sum(F.col("text")).alias("text_sum"))
-    return (own.mapInArrow(deal, "shard int, block binary").groupBy("shard")
+    return (dealt_segments(own, window, shard_bytes).groupBy("shard")
             .applyInArrow(search, "doc_id long, text_sum long, at long, n long"))
 
 

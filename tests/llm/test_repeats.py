@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 from firmtrace.llm.fm_index import FMIndex
-from firmtrace.llm.repeats import remove_repeats
+from firmtrace.llm.repeats import dealt_segments, remove_repeats, text_sum
+from pyspark.sql import functions as F
 
 
 def plain_removal(rows, window):
@@ -58,3 +59,20 @@ def test_removal_equals_plain_comparison(spark, shard_bytes):
     got = sorted(map(tuple, remove_repeats(docs, window=13, shard_bytes=shard_bytes).collect()), key=str)
     assert got == plain_removal(rows, 13)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_no_shard_grows_with_one_word(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(3000):
+        text = [f"w{draw.randrange(3000)}" for _ in range(30)]
+        text[15] = "https://example.org/everywhere"
+        rows.append((i, " ".join(text)))
+    rows += [(3000 + i, rows[i][1]) for i in range(0, 3000, 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = (dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 20_000).groupBy("shard")
+              .agg(F.sum(F.length("block")).alias("size")).collect())
+    sizes = [r.size for r in shards]
+    assert len(sizes) > 20 and max(sizes) < 3 * sum(sizes) / len(sizes)
+    got = sorted(map(tuple, remove_repeats(docs, shard_bytes=20_000).collect()), key=str)
+    assert got == plain_removal(rows, 13)
