@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 
 from firmtrace.llm.batches import pieces
 
+# A key reaches to its END line, or without one over the header fields and base64 that follow.  Lines may be
+# joined by spaces, quoted, or broken by a written-out \n.
+_GAP = r"""(?:\s|\\[nrt]|["'>,]|\+(?=\s))"""
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_GAP}+[A-Z][A-Za-z-]+:\x20[\w,-]+)*(?:{_GAP}+[A-Za-z0-9+/]{{16,}}={{0,2}})*"
+    r"""(?:(?:\s|\\[nr])+[A-Za-z0-9+/]+={1,2}|(?:[\r\n]|\\[nr])+[\t\x20]*[A-Za-z0-9+/]+(?![^\s\\"']|[\t\x20]+\S))?)"""
+)
+
 # Kind, pattern, flags, and the least length that counts: of a group, or of the whole match (group 0).
 # Matches are taken from the left without overlap; those too short are dropped afterwards.
 RULES = (
@@ -26,7 +36,7 @@ RULES = (
      re.IGNORECASE | re.ASCII, 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 0, 18),
     ("hex", r"[0-9a-f]+", 0, 0, 16),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 0, 1),
     ("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0, 30),
 )
 
