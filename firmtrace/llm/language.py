@@ -10,6 +10,7 @@ batch of texts is scored by matrix products.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,10 @@ COLUMNS = 4096
 
 UNDETERMINED = "und"
 
+# Characters compared at once with what a language usually holds; much longer texts would fill all columns.
+PART = 2000
+PLAIN_WORD = re.compile(r"\b[^\W\d_]+\b")
+
 
 def presence(texts: list[str]) -> np.ndarray:
     """A row for each text: 1 in the column of every n-gram that it holds."""
@@ -51,6 +56,8 @@ class LanguageModel:
     languages: list[str]
     landmarks: np.ndarray  # landmarks x columns, scaled
     weights: np.ndarray    # (landmarks + 1) x languages; the last row is constant
+    usual: np.ndarray      # columns x languages: how much more texts of the language hold a column than the average one
+    floor: float           # the least mean of these over the columns of a text in a learned language
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the best language for each text, and a score from 0 to 1."""
@@ -59,6 +66,22 @@ class LanguageModel:
         best = values.argmax(1)
         return best, np.clip((values.max(1) + 1) / 2, 0, 1)
 
+    def knows(self, texts: list[str]) -> np.ndarray:
+        """Whether each text, or a part of it, holds the n-grams that are usual in some learned language."""
+        known = _likeness(presence([t[:PART].lower() for t in texts]), self.usual) >= self.floor
+        for i in np.flatnonzero(~known).tolist():
+            # Numbers, codes and markup can hide a language: its plain words alone are looked at as well.
+            for text in (texts[i], " ".join(PLAIN_WORD.findall(texts[i]))):
+                cuts = np.linspace(0, len(text), max(1, len(text) // PART) + 1).astype(int).tolist()
+                known[i] = known[i] or any(_likeness(presence([text[a:b].lower()]), self.usual)[0] >= self.floor
+                                           for a, b in zip(cuts, cuts[1:]))
+        return known
+
+
+def _likeness(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """About 1 for a text unlike all languages, and more for one that is like some language."""
+    return (rows @ usual).max(1) / np.maximum(rows.sum(1), 1)
+
 
 def fit(rows: np.ndarray, labels: list[str], n_landmarks: int = 96, ridge: float = 1e-2) -> LanguageModel:
     """One-versus-rest kernel ridge regression on presence ``rows``; landmarks are spread over the languages."""
@@ -77,8 +100,12 @@ def fit(rows: np.ndarray, labels: list[str], n_landmarks: int = 96, ridge: float
     penalty = ridge * np.eye(features.shape[1])
     penalty[-1, -1] = 1e-9
     solved = np.linalg.solve(features.T @ (features * balance) + penalty, features.T @ (target * balance))
+    held = np.column_stack([rows[index == k].mean(0) for k in range(len(languages))])
+    usual = (held / np.maximum(held.mean(0), 1e-9)).astype(np.float32)
+    # A third of the way from unlike texts to the least typical of the labelled ones, so that these stay.
+    floor = 1 + (float(np.quantile(_likeness(rows, usual), 0.01)) - 1) / 3
     return LanguageModel(languages, marks.astype(np.float32),
-                         np.vstack([whiten @ solved[:-1], solved[-1:]]).astype(np.float32))
+                         np.vstack([whiten @ solved[:-1], solved[-1:]]).astype(np.float32), usual, floor)
 
 
 def train(labelled: DataFrame, per_language: int = 300, n_landmarks: int = 96) -> LanguageModel | None:
@@ -112,11 +139,12 @@ def train(labelled: DataFrame, per_language: int = 300, n_landmarks: int = 96) -
     return fit(rows.astype(np.float32), [lang for lang, *_ in sample], n_landmarks)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel | None, known_only: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) appended, from the column ``text`` alone.
 
     A text that is null or holds no letter is ``und`` with score 0, as is every
-    text where there is no model.  All rows stay, repeated ones included.
+    text where there is no model, and with ``known_only`` every text unlike all
+    learned languages.  All rows stay, repeated ones included.
     Columns of ``docs`` with the new names are replaced.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +154,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model else []
             for k in range(0, len(known), 1024):
                 part = known[k:k + 1024]
+                if known_only:
+                    part = [i for i, own in zip(part, model.knows([texts[i] for i in part])) if own]
+                if not part:
+                    continue
                 for i, best, score in zip(part, *(x.tolist() for x in model.score([texts[i] for i in part]))):
                     langs[i], scores[i] = model.languages[best], score
             kept = [batch.column(c) for c in names]
@@ -139,11 +171,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.25) -> DataFrame:
-    """The rows of ``docs`` whose text has a language: not ``und``, and scored at least ``min_score``.
+    """The rows of ``docs`` whose text has a learned language: not ``und``, and scored at least ``min_score``.
 
+    Texts in other languages and letters without sense are ``und`` here; a few
+    senseless words are too short to tell from a language of the same letters.
     A score of 0.5 is where a language's regression says neither yes nor no;
     short or mixed texts of a known language come somewhat lower.
     """
     own = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    known = predict_languages(own, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    known = predict_languages(own, model, known_only=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return known.select("row.*")

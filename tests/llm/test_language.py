@@ -1,6 +1,7 @@
 """Held-out accuracy of language identification, and its odd cases."""
 
 import os
+import random
 
 import numpy as np
 from firmtrace.llm import language
@@ -38,3 +39,16 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, None).collect()} == {"und"}
     assert language.predict_languages(docs.limit(0), model).count() == 0
     assert np.isfinite(model.weights).all()
+
+
+def test_unlearned_languages_are_dropped(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    draw = random.Random(1)
+    # Letters without sense, made up for the test.
+    gibberish = " ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randrange(2, 10))) for _ in range(900))
+    english = "All human beings are born free and equal in dignity and rights. "
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. "
+    rows = [("ru", russian), ("long ru", russian * 300), ("zh", "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。"), ("none", gibberish),
+            ("en", english), ("late en", "0123 4567 89ab " * 300 + english * 70), ("short en", "the house")]
+    kept = language.keep_known_languages(spark.createDataFrame(rows, "name string, text string"), language.train(docs))
+    assert {r.name for r in kept.collect()} == {"en", "late en", "short en"}
