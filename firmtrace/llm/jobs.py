@@ -6,12 +6,13 @@ DataFrame with one row per document (or per query and rank, or conversation).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmtrace.llm import language, mixing, packing, repeats, rules, secrets, simhash, tokens, topk
+from firmtrace.llm import language, mixing, packing, repeats, rules, secrets, simhash, tokens, topk, vector_codes
 from firmtrace.sources.tables import read_table
 from firmtrace.storage import materialize, scratch_dir
 
@@ -81,3 +82,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     statistics = materialize(rules.text_statistics(read_table(spark, tables_dir, "documents")), "statistics")
     learned = rules.train(statistics, read_table(spark, tables_dir, "labels"))
     return rules.judge_quality(statistics, learned)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, its error and that of its label, and a digest of the codebooks."""
+    found = vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
+    codes = materialize(found.codes.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "codes")
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(by_label, codes["label"].eqNullSafe(by_label["of"]))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
