@@ -55,7 +55,9 @@ def body_verdict(body: str | None) -> tuple[bool, int | None, str | None]:
         if err.pos >= len(text) - 1 or "Unterminated" in err.msg:
             return False, None, "truncated_json"
         return False, None, "invalid_json"
-    except (ValueError, RecursionError):
+    except RecursionError:
+        return False, None, "nested_too_deep"
+    except ValueError:
         return False, None, "invalid_json"
     if not isinstance(value, list):
         return False, None, "not_an_array"

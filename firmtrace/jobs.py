@@ -10,6 +10,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,7 @@ def chain_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chain with its published order as explicit positions."""
-    return with_position(_chain(spark, tables_dir), chain_sort_keys())
+    return with_position(_shared_chain(spark, tables_dir), chain_sort_keys())
 
 
 def grouped_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def _publish_directory(spark: SparkSession, d: str, root: str) -> build_plan.Bui
 
 def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the curated tables and return branches."""
-    root = scratch_dir(spark, "curated")
+    root = scratch_dir(spark, "curated", keep=True)
     _publish_directory(spark, tables_dir, root)
     return (spark.read.parquet(publish.table_location(root, "branches"))
             .select("code", "name", "address", "phone", "head_name"))
@@ -119,21 +121,21 @@ def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the curated tables and the chain view; return the view's rows."""
-    root = scratch_dir(spark, "curated")
+    root = scratch_dir(spark, "curated", keep=True)
     result = _publish_directory(spark, tables_dir, root)
     return result.chain
 
 
 def curated_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish once, then open the published chain read-only."""
-    root = scratch_dir(spark, "curated")
+    root = scratch_dir(spark, "curated", keep=True)
     _publish_directory(spark, tables_dir, root)
     return publish.open_chain(spark, root)
 
 
 def build_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild from the newest raw snapshots and the group CSV; return the published chain."""
-    root = scratch_dir(spark, "curated")
+    root = scratch_dir(spark, "curated", keep=True)
     result = build_plan.build_from_snapshots(
         spark, _pages(spark, tables_dir), tb.read_table(spark, tables_dir, "group_map_lines"),
         tb.aliases(spark, tables_dir), root)
@@ -335,18 +337,21 @@ def footprint_order(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT
 
 def search_chain(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Publish the chain, then answer the keyword from the published view: the footprint."""
-    root = scratch_dir(spark, "curated")
-    _publish_directory(spark, tables_dir, root)
-    chain = publish.open_chain(spark, root)
-    return search.search_chain(chain, keyword).footprint
+    _publish_directory(spark, tables_dir, scratch_dir(spark, "curated", keep=True))
+    return search.search_chain(publish.open_published_chain(spark), keyword).footprint
 
 
 def published_chain_search(spark: SparkSession, tables_dir: str,
                            keywords: tuple[str, ...] = (DEFAULT_KEYWORD, "臺穎", "澄沛金控"),
                            cap: int = search.DEFAULT_CAP) -> DataFrame:
     """Publish the chain, then search it by name from a session that did not: hits per keyword, with positions."""
-    _publish_directory(spark, tables_dir, scratch_dir(spark, "curated"))
-    return search.search_keywords(publish.open_published_chain(spark.newSession()), keywords, cap).hits
+    _publish_directory(spark, tables_dir, scratch_dir(spark, "curated", keep=True))
+    return search_published(spark.newSession(), keywords, cap).hits
+
+
+def search_published(spark: SparkSession, keywords: Iterable[str], cap: int = search.DEFAULT_CAP) -> search.SearchResult:
+    """Hits and group footprint of every keyword in the chain that is published already; nothing is written."""
+    return search.search_keywords(publish.open_published_chain(spark), keywords, cap)
 
 
 def search_answer(spark: SparkSession, tables_dir: str, keyword: str = DEFAULT_KEYWORD,

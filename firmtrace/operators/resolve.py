@@ -21,10 +21,9 @@ is an equi-join probe.  Two physical strategies give the same answer:
   execution splits hot prefixes), reduced to the minimum priority per key and
   joined back.  Used when the dictionary is too large to broadcast.
 
-``auto`` picks ``broadcast`` when the dictionary's row count and number of
-distinct key lengths are within the given bounds.  Only the per-length row
-counts of the dictionary reach the driver; their number is bounded by the
-longest name.  The dictionary itself is written once as a table, since every
+``auto`` picks ``broadcast`` when the dictionary's size in bytes and number of
+distinct key lengths are within the given bounds.  Only the sizes per length
+reach the driver; their number is bounded by the longest name.  The dictionary itself is written once as a table, since every
 probe reads it.
 """
 
@@ -41,10 +40,11 @@ from firmtrace.storage import materialize
 HEAD_TIER = 0
 ALIAS_TIER = 1
 
-# Strategy bounds for "auto": dictionaries larger than this many keys (about
-# 100 MB of broadcast at typical name lengths), or with more distinct key
-# lengths than this, use the shuffle strategy.
-DEFAULT_BROADCAST_KEYS = 1_000_000
+# Strategy bounds for "auto": dictionaries larger than this, or with more
+# distinct key lengths than this, use the shuffle strategy.
+DEFAULT_BROADCAST_BYTES = 64 << 20
+# What a row takes in memory besides its key and target.
+ROW_BYTES = 96
 DEFAULT_MAX_LENGTH_JOINS = 48
 
 
@@ -98,9 +98,10 @@ def head_dictionary(heads: DataFrame, aliases: DataFrame | None = None, *,
 
 
 def _length_profile(dictionary: DataFrame) -> list[tuple[int, int]]:
-    rows = (dictionary.groupBy(F.length("key").alias("n")).count()
-            .orderBy("n").collect())
-    return [(int(r["n"]), int(r["count"])) for r in rows]
+    """Each key length, and the bytes that rows with such keys take in memory."""
+    size = F.octet_length("key") + F.coalesce(F.octet_length("prio.target"), F.lit(0)) + ROW_BYTES
+    rows = dictionary.groupBy(F.length("key").alias("n")).agg(F.sum(size).alias("size")).orderBy("n").collect()
+    return [(int(r["n"]), int(r["size"])) for r in rows]
 
 
 def _probe_broadcast(df: DataFrame, key_col: str, dictionary: DataFrame,
@@ -155,19 +156,19 @@ def _probe_shuffle(df: DataFrame, key_col: str, dictionary: DataFrame,
 
 
 def choose_strategy(profile: list[tuple[int, int]], strategy: str,
-                    broadcast_keys: int, max_length_joins: int) -> str:
+                    broadcast_bytes: int, max_length_joins: int) -> str:
     if strategy in ("broadcast", "shuffle"):
         return strategy
     if strategy != "auto":
         raise ValueError(f"unknown strategy {strategy!r}; use auto, broadcast or shuffle")
     total = sum(c for _, c in profile)
-    if total <= broadcast_keys and len(profile) <= max_length_joins:
+    if total <= broadcast_bytes and len(profile) <= max_length_joins:
         return "broadcast"
     return "shuffle"
 
 
 def attach_best_match(df: DataFrame, key_col: str, dictionary: DataFrame, *,
-                      strategy: str = "auto", broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+                      strategy: str = "auto", broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                       max_length_joins: int = DEFAULT_MAX_LENGTH_JOINS,
                       out_col: str = "match", sums: tuple[str, ...] = ()) -> DataFrame:
     """Add ``out_col``: the smallest ``prio`` among dictionary keys that prefix ``key_col``.
@@ -181,7 +182,7 @@ def attach_best_match(df: DataFrame, key_col: str, dictionary: DataFrame, *,
     dictionary = materialize(dictionary)
     profile = _length_profile(dictionary)
     lengths = [n for n, _ in profile]
-    chosen = choose_strategy(profile, strategy, broadcast_keys, max_length_joins)
+    chosen = choose_strategy(profile, strategy, broadcast_bytes, max_length_joins)
     if chosen == "broadcast":
         out, best, totals = _probe_broadcast(df, key_col, dictionary, lengths, sums)
     else:
@@ -196,7 +197,7 @@ def attach_best_match(df: DataFrame, key_col: str, dictionary: DataFrame, *,
 def resolve_heads(branches: DataFrame, heads: DataFrame, aliases: DataFrame | None = None, *,
                   name_col: str = "name", head_name_col: str = "name", head_ord_col: str = "ord",
                   rules: KeyRules = KeyRules(), strategy: str = "auto",
-                  broadcast_keys: int = DEFAULT_BROADCAST_KEYS,
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                   max_length_joins: int = DEFAULT_MAX_LENGTH_JOINS,
                   keep_raw_name: str | None = None, with_ord: bool = False) -> DataFrame:
     """Resolve every branch to a head office.
@@ -216,7 +217,7 @@ def resolve_heads(branches: DataFrame, heads: DataFrame, aliases: DataFrame | No
                                stored.alias(name_col))
     prepared = prepared.withColumn("__bkey", rules.branch_key(F.col(name_col)))
     matched = attach_best_match(prepared, "__bkey", d, strategy=strategy,
-                                broadcast_keys=broadcast_keys,
+                                broadcast_bytes=broadcast_bytes,
                                 max_length_joins=max_length_joins, out_col="__m")
     out_cols = [F.col(c) for c in prepared.columns if c != "__bkey"]
     return matched.select(

@@ -116,9 +116,9 @@ def search_chain(chain: DataFrame, keyword: str | None, cap: int = DEFAULT_CAP)
 
 
 def search_keywords(chain: DataFrame, keywords: Iterable[str], cap: int = DEFAULT_CAP) -> SearchResult:
-    """:func:`search_chain` for each distinct keyword, told apart by a column ``keyword``."""
-    found = [(k, search_chain(chain, k, cap)) for k in dict.fromkeys(keywords)]
-    hits, footprint = (reduce(DataFrame.unionByName, [getattr(r, part).select(F.lit(k).alias("keyword"), "*") for k, r in found])
+    """:func:`search_chain` for each distinct keyword, told apart by a column ``keyword``; no keywords find nothing."""
+    found = [(k, search_chain(chain, k, cap)) for k in dict.fromkeys(keywords) or [None]]
+    hits, footprint = (reduce(DataFrame.unionByName, [getattr(r, part).select(F.lit(k).cast("string").alias("keyword"), "*") for k, r in found])
                        for part in ("hits", "footprint"))
     columns = ["keyword", "position", *[c for c in hits.columns if c not in ("keyword", "position")]]
     return SearchResult(keyword=None, hits=hits.select(*columns), footprint=footprint)

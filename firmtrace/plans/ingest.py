@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from firmtrace.sources.responses import (
 from firmtrace.storage import materialize
 
 
-QUARANTINE_SCHEMA = ("response_id BIGINT, part_no INT, fetched_at TIMESTAMP, status INT, reason STRING, "
-                     "source STRING, snapshot_date DATE")
+QUARANTINE_SCHEMA = ("response_id BIGINT, source STRING, snapshot_date DATE, part_no INT, fetched_at TIMESTAMP, "
+                     "status INT, reason STRING, ingest BIGINT")
+INGESTED_SCHEMA = "source STRING, snapshot_date DATE, ingest BIGINT"
 
 
 @dataclass
@@ -30,21 +32,25 @@ class IngestResult:
 
 
 def write_quarantine(judged: DataFrame, path: str) -> None:
-    """Store the rejected responses of ``judged`` by source and day; re-ingesting a day replaces its rows.
+    """Add the rejected responses of ``judged``, which replace those of earlier ingests for every day it holds.
 
-    Every ingested day also gets a row without ``response_id``, so that a day
-    whose responses are all valid now is replaced as well.
+    A small table lists the days of each ingest.  It is written last, so an
+    ingest that breaks off replaces nothing, and a day whose responses are all
+    valid now is replaced as well.
     """
-    rejected = rejected_from_judged(judged)
-    days = judged.select("source", "snapshot_date").distinct()
-    (rejected.unionByName(days, allowMissingColumns=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "snapshot_date").parquet(path))
+    number = F.lit(time.time_ns()).alias("ingest")
+    (rejected_from_judged(judged).select("*", number).hint("rebalance")
+     .write.mode("append").parquet(f"{path}/responses"))
+    (judged.select("source", "snapshot_date").distinct().select("*", number).hint("rebalance")
+     .write.mode("append").parquet(f"{path}/days"))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The rejected responses of every ingested day."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).where(F.col("response_id").isNotNull())
+    """The rejected responses of every ingested day, as its last ingest found them."""
+    last = (spark.read.schema(INGESTED_SCHEMA).parquet(f"{path}/days")
+            .groupBy("source", "snapshot_date").agg(F.max("ingest").alias("ingest")))
+    found = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{path}/responses")
+    return found.join(last, ["source", "snapshot_date", "ingest"], "left_semi").drop("ingest")
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, landed_path: str,

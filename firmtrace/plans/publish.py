@@ -6,13 +6,16 @@ overwrite, so rebuilding from the same inputs gives the same tables and an
 interrupted build is repaired by running it again.  The chain view is a SQL
 view over the curated tables, stored in the catalog under a fixed name and
 replaced on every publish; any session of the catalog opens it by that name
-without writing anything.
+without writing anything.  Where every build has a root of its own, replacing
+the view is what publishes it: readers see the old build whole, then the new one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from firmtrace.operators.hierarchy import chain_from_resolved
 
 CURATED_TABLES = ("heads", "branches", "firm_to_group")
 DEFAULT_VIEW = "firm_chain"
@@ -56,20 +59,20 @@ def publish_chain_view(spark: SparkSession, root: str, view_name: str = DEFAULT_
     return spark.table(view_name)
 
 
-def open_chain(spark: SparkSession, root: str, view_name: str = DEFAULT_VIEW) -> DataFrame:
-    """Open the published chain for reading; fail clearly when it has not been built.
+def open_chain(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of the build under ``root``, for reading only; fail clearly when it has not been built.
 
-    Only reads: the curated tables are probed for their schema, then the view
-    is (re)registered over them.
+    The published view stays as it is, whichever build it shows.
     """
+    tables = []
     for table in ("branches", "firm_to_group"):
         try:
-            spark.read.parquet(table_location(root, table)).schema
+            tables.append(spark.read.parquet(table_location(root, table)))
         except AnalysisException as err:
             raise ChainNotBuiltError(
                 f"the chain is not built yet: curated table '{table}' is missing under {root}; "
                 "run a build first") from err
-    return publish_chain_view(spark, root, view_name)
+    return chain_from_resolved(*tables)
 
 
 def open_published_chain(spark: SparkSession, view_name: str = DEFAULT_VIEW) -> DataFrame:

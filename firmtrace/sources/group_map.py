@@ -23,6 +23,8 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "<NA
 BEFORE_COMMENT = r'^((?:[^"#]++|"[^"]*+(?:"|$))*+)'
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The parser reserves room for this many fields unless told otherwise.
+USUAL_FIELDS = 20_480
 
 
 def _clean_value(c):
@@ -36,16 +38,18 @@ def parse_group_map_lines(lines: DataFrame, *, line_no_col: str = "line_no",
 
     The lowest-numbered line is the header and gives no row.  Lines that are
     empty or white space once the comment is cut are skipped.  Repeated firms
-    stay.
+    stay.  A line may have any number of fields; those after the second are
+    ignored.
     """
-    header_no = lines.select(F.min(line_no_col)).scalar()
+    header_no, commas = lines.agg(F.min(line_no_col), F.max(F.regexp_count(line_col, F.lit(",")))).first()
     body = lines.where(F.col(line_no_col) > header_no)
+    options = CSV_OPTIONS | {"maxColumns": str(max(USUAL_FIELDS, (commas or 0) + 1))}
     no_cr = F.regexp_replace(F.col(line_col), r"\r$", "")
     content = F.regexp_extract(no_cr, BEFORE_COMMENT, 1)
     kept = (body.select(F.col(line_no_col).cast("long").alias("line_no"), content.alias("__c"))
             .where(trim_edges(F.col("__c")) != F.lit("")))
     parsed = kept.select("line_no", F.from_csv(F.col("__c"), "firm STRING, group_name STRING",
-                                               CSV_OPTIONS).alias("__r"))
+                                               options).alias("__r"))
     return parsed.select("line_no", _clean_value(F.col("__r.firm")).alias("firm"),
                          _clean_value(F.col("__r.group_name")).alias("group_name"))
 

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Intermediate tables written by this process and not yet released.
+# Folders for intermediate data made by this process and not yet released.
 _written: list[str] = []
 
 
@@ -34,24 +34,26 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_dir(spark, label)
-    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unused folder path under the shared checkpoint folder."""
+def scratch_dir(spark: SparkSession, label: str, keep: bool = False) -> str:
+    """A fresh, unused folder path under the shared checkpoint folder, kept by :func:`release` if asked to."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/firmtrace-{label}-{uuid.uuid4().hex}"
+    path = f"{base}/firmtrace-{label}-{uuid.uuid4().hex}"
+    if not keep:
+        _written.append(path)
+    return path
 
 
 def mark() -> int:
-    """A point in time for :func:`release`: the number of intermediate tables so far."""
+    """A point in time for :func:`release`: the number of intermediate folders so far."""
     return len(_written)
 
 
 def release(spark: SparkSession, since: int = 0) -> None:
-    """Delete the intermediate tables this process wrote after ``since``.
+    """Delete the intermediate folders this process made after ``since``; published builds stay.
 
     Call it when the DataFrames that read them have been written or collected.
     """

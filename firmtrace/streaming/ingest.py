@@ -54,9 +54,11 @@ def land_micro_batch(batch: DataFrame, batch_id: int, where: IngestLocations) ->
          .write.mode("overwrite").partitionBy("source", "snapshot_date")
          .parquet(f"{where.arrivals}/batch_id={batch_id}"))
         touched = pages.select("source", "snapshot_date").distinct()
+        # As literals, the days of a batch keep the scan to their own folders.
+        days = touched.agg(F.collect_set("source"), F.collect_set("snapshot_date")).first()
         arrivals = (spark.read.schema(ARRIVAL_SCHEMA).option("basePath", where.arrivals)
                     .parquet(where.arrivals)
-                    .where(F.col("batch_id") <= batch_id)
+                    .where((F.col("batch_id") <= batch_id) & F.col("source").isin(days[0]) & F.col("snapshot_date").isin(days[1]))
                     .join(touched, ["source", "snapshot_date"], "left_semi")
                     .drop("batch_id"))
         land_snapshot(latest_fetch_per_page(arrivals), where.landed)

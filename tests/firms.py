@@ -1,18 +1,26 @@
-"""Invented firms whose names overlap, vary in spelling and need aliases."""
+"""A made-up directory with one branch for each rule of name resolution.
+
+Heads and aliases are (order, name, ...), branches (code, name, expected head).
+"""
+
+HEADS = [(10, "北辰"), (20, "北辰信託"), (30, "Orion Desk"), (40, "臺灣橙"), (50, "&#x6E90;流")]
+
+ALIASES = [(1, "北斗", "北辰信託"), (2, "北斗七", "Orion Desk"), (3, "Ori", "不存在行")]
 
-HEADS = [(0, "澄川"), (1, "澄川期貨"), (2, "臺穎證券"), (3, "台穗行"), (4, "燊原證券"),
-         (5, "瀚商洛理"), (6, "台昕"), (7, "昕曜"), (8, "測試")]
-ALIASES = [(0, "臺穎", "臺穎證券"), (1, "燊原", "燊原證券"), (2, "海瀚商洛里", "瀚商洛理"),
-           (3, "洛里", "瀚商洛理"), (4, "台穗商行", "台穗行")]
 BRANCHES = [
-    ("B01", "澄川-松江", "澄川"), ("B02", "澄川 - 台北", "澄川"), ("B03", "澄川期貨-台中", "澄川期貨"),
-    ("B04", "臺穎-鳳山", "臺穎證券"), ("B05", "台穎證券-新竹", "臺穎證券"),
-    ("B06", "&#29130;原-網路", "燊原證券"), ("B07", "&amp;#29130;原-二號", "燊原證券"),
-    ("B08", "台穗商行-員林", "台穗行"), ("B09", "海瀚商洛里-台北", "瀚商洛理"),
-    ("B10", "台昕-高雄", "台昕"), ("B11", "昕曜-台南", "昕曜"), ("B12", "測試-一號", "測試"),
-    ("B13", "無名-一號", None), ("B14", "澄川新店", "澄川"), ("B15", "澄　川-板橋", None),
-    ("B16", None, None),
+    ("001", "北辰信託港口", "北辰信託"),           # the longest head name, without any delimiter
+    ("002", "北 辰-山城", "北辰"),                 # ordinary spaces don't count
+    ("003", "北　辰-海濱", None),                  # wide ones do
+    ("004", "OrionDesk/3", "Orion Desk"),          # the head's name comes out as it is listed
+    ("005", "oriondesk", None),                    # letter case counts
+    ("006", "台灣橙-南口", "臺灣橙"),              # one variant character is folded
+    ("007", "&amp;#28304;流中站", "&#x6E90;流"),   # branch names are decoded twice, heads once
+    ("008", "北斗七星店", "北辰信託"),             # the first alias wins, not the longest
+    ("009", "Orient", "不存在行"),                 # an alias may stand for a head that isn't listed
+    ("010", "南極", None),
+    ("011", None, None),
 ]
-GROUPS = [("澄川", "澄川金控"), ("澄川期貨", "澄川金控"), ("臺穎證券", "臺嶼金控"),
-          ("台穗行", "台穗商業集團"), ("燊原證券", "燊原證券(獨立)"),
-          ("瀚商洛理", "Luoli Group(海外)"), ("台昕", "台昕昕曜金控"), ("昕曜", "台昕昕曜金控")]
+
+# A firm listed twice, one without a group, and one that is spelled unlike its head.
+GROUPS = [("北辰", "辰系"), ("北辰信託", "辰系"), ("北辰信託", "Trust Circle"), ("Orion Desk", "Circle (pending)"),
+          ("臺灣橙", None), ("源流", "水系")]

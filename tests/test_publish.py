@@ -94,3 +94,37 @@ def test_ingest_summary(spark, data_root):
     per = {r["source"]: (r["landed_pages"], r["rejected"]) for r in rows(result.per_source)}
     rejected = Counter(s for s, st, b in zip(pdf.source, pdf.status, pdf.body) if not brute.verdict(int(st), b)[0])
     assert {s: v[1] for s, v in per.items()} == {s: rejected.get(s, 0) for s in per}
+
+
+def test_readers_leave_the_published_view_alone(spark, data_root):
+    """Opening an older build, and searching the published one, change nothing for other sessions."""
+    old, new = (os.path.join(data_root, d) for d in ("odd", "sf0.001"))
+    roots = [tempfile.mkdtemp(prefix="curated-") for _ in range(2)]
+    for path, root in zip((old, new), roots):
+        build.build_from_tables(spark, *_inputs(spark, path), root)
+    shown = spark.sql(f"SHOW CREATE TABLE {publish.DEFAULT_VIEW}").first()[0]
+    reader = spark.newSession()
+    opened = publish.open_chain(reader, roots[0])
+    assert Counter(map(tuple, opened.collect())) == Counter(map(tuple, jobs.chain_projection(spark, old).collect()))
+    assert opened.columns == list(CHAIN)
+    found = jobs.search_published(reader, ["瑞曜", ""])
+    assert found.hits.count() and spark.sql(f"SHOW CREATE TABLE {publish.DEFAULT_VIEW}").first()[0] == shown
+    assert all(roots[1] in f for f in spark.table(publish.DEFAULT_VIEW).inputFiles())
+
+
+def test_published_search_gives_hits_and_footprint_of_every_keyword(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    chain = rows(jobs.chain_projection(spark, path))
+    keywords = ["瑞曜", " 臺", "", "證券", "臺"]
+    hits = jobs.published_chain_search(spark, path, tuple(keywords), 7)
+    assert hits.columns == ["keyword", "position", *CHAIN]
+    answer = jobs.search_published(spark, keywords, 7)
+    expected, footprint = [], []
+    for k in keywords:
+        found = brute.capped(chain, brute.search_term(k), 7)
+        expected += [(k, i, *(r[c] for c in CHAIN)) for i, r in enumerate(found, 1)]
+        footprint += [(k, r["group_name"], r["head_name"], r["branch_count"]) for r in brute.footprint(chain, found)]
+    assert Counter(map(tuple, hits.collect())) == Counter(expected)
+    assert Counter(map(tuple, answer.footprint.collect())) == Counter(footprint)
+    nothing = jobs.search_published(spark, [])
+    assert nothing.hits.count() == 0 and nothing.footprint.count() == 0

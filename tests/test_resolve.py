@@ -24,19 +24,15 @@ def test_golden_resolution(spark, strategy):
     got = {r["code"]: r for r in rows(resolve_heads(b, h, a, strategy=strategy))}
     for code, _, expected in BRANCHES:
         assert got[code]["head_name"] == expected, code
-    assert got["B06"]["name"] == "燊原-網路"
-    assert got["B07"]["name"] == "&#29130;原-二號"
-    assert got["B02"]["name"] == "澄川 - 台北"
-    assert got["B04"]["matched_by"] == "alias" and got["B01"]["matched_by"] == "head"
-    assert got["B13"]["matched_by"] is None
+    assert got["007"]["name"] == "&#28304;流中站" and got["002"]["name"] == "北 辰-山城"
+    assert [got[c]["matched_by"] for c in ("001", "008", "010")] == ["head", "alias", None]
 
 
 @pytest.mark.parametrize("heads,branch,expected", [
-    ([(0, "A   "), (1, "AB")], "AB-1", "A   "),
-    ([(0, "臺昕"), (1, "台昕")], "台昕-1", "臺昕"),
-    ([(0, "台穗")], "台穗商行-1", "台穗"),
-    ([(0, ""), (1, "AB")], "ZZ-1", ""),
-    ([(0, "&#29130;原證券")], "燊原證券-1", "&#29130;原證券"),
+    ([(5, "Q R"), (6, "QRS"), (7, "Q  R")], "QRST", "Q  R"),  # raw names rank, spaces included
+    ([(5, "台Q"), (6, "臺Q")], "臺Q7", "台Q"),                 # equally long: the earlier one
+    ([(5, "北")], "北斗九", "北"),                             # any head comes before an alias
+    ([(5, "QR"), (6, "")], "水", ""),                          # an empty name begins every name
 ])
 @pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
 def test_priority_cases(spark, heads, branch, expected, strategy):
