@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmtrace.functions.text import decode_entities, match_key
-from firmtrace.operators import audit, hierarchy, history, search
+from firmtrace.operators import audit, hierarchy, history, search, suggest
 from firmtrace.operators.hierarchy import chain_sort_keys
 from firmtrace.operators.ranking import with_position
 from firmtrace.operators.resolve import resolve_heads
@@ -26,7 +26,10 @@ from firmtrace.plans.ingest import ingest_responses
 from firmtrace.plans.searchlog import (
     batch_search_requests as answer_search_log,
     dedup_search_requests as dedup_log,
+    group_search_demand as demand_per_group,
     keyword_group_footprints as footprints_per_term,
+    search_corrections as corrected_terms,
+    searches_as_of as answers_as_of,
     zero_hit_terms as terms_without_hits,
 )
 from firmtrace.sources import group_map as gm
@@ -210,6 +213,17 @@ def head_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.head_key_collisions(tb.head_list(spark, tables_dir))
 
 
+def alias_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A head office for every spelling that leaves branches unresolved."""
+    return suggest.alias_candidates(materialize(_resolved(spark, tables_dir), "resolved"), tb.head_list(spark, tables_dir))
+
+
+def group_map_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Firms of the group map that no branch reaches, with the spelling that would repair them."""
+    return suggest.group_map_repairs(_resolved(spark, tables_dir), tb.head_list(spark, tables_dir),
+                                     tb.aliases(spark, tables_dir), tb.firm_groups(spark, tables_dir))
+
+
 def approx_group_branch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct branch codes per parent group."""
     return audit.approx_group_branch_counts(_chain(spark, tables_dir))
@@ -236,6 +250,11 @@ def head_takeovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.head_takeovers(*_dated(spark, tables_dir))
 
 
+def head_successors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vanished head office with the head that holds its branches today."""
+    return history.head_successors(*_dated(spark, tables_dir))
+
+
 # -- raw sources --------------------------------------------------------------
 
 def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,3 +402,20 @@ def zero_hit_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Searched terms that find nothing, with request counts per client."""
     return terms_without_hits(_chain(spark, tables_dir),
                               tb.read_table(spark, tables_dir, "search_requests"))
+
+
+def group_search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged searches and distinct terms that reach each parent group."""
+    return demand_per_group(_chain(spark, tables_dir), tb.read_table(spark, tables_dir, "search_requests"))
+
+
+def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that found nothing and the terms by which users then found something."""
+    return corrected_terms(_chain(spark, tables_dir), tb.read_table(spark, tables_dir, "search_requests"))
+
+
+def searches_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every logged search found in the directory of its own day."""
+    snapshots, heads, aliases = _dated(spark, tables_dir)
+    chain = history.dated_chain(snapshots, heads, aliases, tb.firm_groups(spark, tables_dir))
+    return answers_as_of(chain, snapshots.select("snapshot_date").distinct(), tb.read_table(spark, tables_dir, "search_requests"))

@@ -161,3 +161,24 @@ def verdict(status, body):
     if not isinstance(v, list) or not all(isinstance(x, dict) for x in v):
         return False, None
     return True, len(v)
+
+
+def listings(snapshots, heads, aliases):
+    """{date: {code: resolved row}}: each code's first listing of every snapshot, from the raw rows."""
+    first = {}
+    for r in sorted(snapshots, key=lambda r: r["listing_id"]):
+        first.setdefault((r["snapshot_date"], r["code"]), r)
+    names = {r["name"] for r in first.values()}
+    found = {r["raw_name"]: r for r in resolve([{"name": n} for n in names], heads, aliases)}
+    days = defaultdict(dict)
+    for (day, code), r in first.items():
+        days[day][code] = {**r, "name": found[r["name"]]["name"], "head_name": found[r["name"]]["head_name"]}
+    return dict(sorted(days.items()))
+
+
+def one_edit(a, b):
+    """Whether one character substituted, added or dropped turns ``a`` into ``b``."""
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1:] == short for i in range(len(long)))

@@ -121,3 +121,85 @@ def test_zero_hit_terms_small_scale(spark, data_root):
             exp[(t, clients[r["request_id"]])] += 1
     got = {(r["search_term"], r["client"]): r["requests"] for r in rows(jobs.zero_hit_terms(spark, path))}
     assert got == dict(exp)
+
+
+def _found(chain, cache, term, cap=1):
+    if (term, cap) not in cache:
+        cache[term, cap] = brute.capped(chain, term, cap)
+    return cache[term, cap]
+
+
+def _log(path):
+    """Deduplicated requests with the session and time of their first row."""
+    firsts = {}
+    for r in sorted(_records(path, "search_requests"), key=lambda r: (r["received_at"], r["keyword"] is None, r["keyword"] or "")):
+        firsts.setdefault(r["request_id"], r)
+    return [{**r, "session_id": firsts[r["request_id"]]["session_id"], "requested_at": firsts[r["request_id"]]["requested_at"]}
+            for r in brute.dedup_requests(_records(path, "search_requests"))]
+
+
+def test_group_search_demand(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    chain, cache = _chain(path), {}
+    reached = {r["group_name"]: [] for r in chain if r["group_name"] is not None}
+    for r in _log(path):
+        for group in {h["group_name"] for h in _found(chain, cache, r["search_term"], r["cap"])} - {None}:
+            reached[group].append(r["search_term"])
+    got = {r["group_name"]: (r["requests"], r["terms"]) for r in rows(jobs.group_search_demand(spark, path))}
+    assert got == {g: (len(t), len(set(t))) for g, t in reached.items()}
+    answers = rows(jobs.batch_search_requests(spark, path))
+    assert sum(n for n, _ in got.values()) == sum(a["groups"] for a in answers)
+
+
+def _corrections(log, found):
+    log = sorted((r for r in log if r["search_term"]), key=lambda r: (r["session_id"], r["requested_at"], r["request_id"]))
+    total, pairs = {}, {}
+    for r in log:
+        total[r["search_term"]] = total.get(r["search_term"], 0) + 1
+    for a, b in zip(log, log[1:]):
+        if a["session_id"] == b["session_id"] and not found(a["search_term"]) and found(b["search_term"]):
+            pairs.setdefault((a["search_term"], b["search_term"]), []).append(a["session_id"])
+    return {(*k, len(s), len(set(s)), total[k[0]], total[k[1]]) for k, s in pairs.items()}
+
+
+def test_search_corrections(spark, data_root):
+    path = os.path.join(data_root, "sf0.001")
+    chain, cache = _chain(path), {}
+    expected = _corrections(_log(path), lambda t: bool(_found(chain, cache, t)))
+    got = [tuple(r) for r in jobs.search_corrections(spark, path).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_corrections_over_days_equal_times_and_missing_terms(spark):
+    from firmtrace.plans.searchlog import search_corrections
+    # Made-up searches for the test.
+    df, data = _tiny_chain(spark)
+    chain = [dict(zip(("code", "name", "head_name", "group_name", "address"), r)) for r in data]
+    day = dt.datetime(2026, 3, 1, 23, 59)
+    keywords = ["nix", "甲", None, "nix", " ", "丙", "nix", "nie", "乙", "nix"]
+    raw = [(i + 100 * s, day + dt.timedelta(days=i // 3 * s), day + dt.timedelta(days=40), f"s{s % 2}", "c", k, None)
+           for s in range(3) for i, k in enumerate(keywords)]
+    log = [dict(request_id=r[0], requested_at=r[1], session_id=r[3], search_term=brute.search_term(r[5])) for r in raw]
+    schema = ("request_id long, requested_at timestamp, received_at timestamp, session_id string, client string, "
+              "keyword string, row_cap int")
+    got = {tuple(r) for r in search_corrections(df, spark.createDataFrame(raw + raw[:4], schema)).collect()}
+    assert got == _corrections(log, lambda t: bool(brute.capped(chain, t, 1)))
+    assert len(got) >= 3
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_searches_as_of(spark, data_root, which):
+    path = os.path.join(data_root, which)
+    days = brute.listings(_records(path, "branch_snapshots"), _records(path, "head_list"), _records(path, "aliases"))
+    chains = {day: brute.chain(list(found.values()), _records(path, "firm_groups")) for day, found in days.items()}
+    got = {r["request_id"]: r for r in rows(jobs.searches_as_of(spark, path))}
+    log, cache = _log(path), {}
+    assert len(got) == len(log)
+    for r in log[::1 if which == "odd" else 3]:
+        as_of = max((d for d in days if d <= r["requested_at"].date()), default=None)
+        k = as_of, r["search_term"], r["cap"]
+        if k not in cache:
+            hits = brute.capped(chains[as_of], k[1], k[2]) if as_of else []
+            cache[k] = len(hits), len({h["group_name"] for h in hits} - {None})
+        g = got[r["request_id"]]
+        assert (g["as_of"], g["search_term"], g["hit_count"], g["groups"]) == (as_of, r["search_term"], *cache[k]), r
