@@ -145,6 +145,13 @@ def build_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.chain
 
 
+def atomic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every snapshot day as one whole build, in order; report each build's coverage."""
+    snapshots, heads, aliases = _dated(spark, tables_dir)
+    return build_plan.publish_days(snapshots, heads, aliases, tb.firm_groups(spark, tables_dir),
+                                   scratch_dir(spark, "curated", keep=True), "firm_chain_of_day")
+
+
 # -- resolution and audits ----------------------------------------------------
 
 def decode_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,6 +305,11 @@ def latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.latest_records(_pages(spark, tables_dir))
 
 
+def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost and shortened pages, and the usual size, of every fetched snapshot."""
+    return rp.snapshot_gaps(tb.read_table(spark, tables_dir, "fetch_responses"))
+
+
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes added, removed and renamed between consecutive landed snapshots of each source."""
     return rp.snapshot_changes(_pages(spark, tables_dir))

@@ -118,3 +118,15 @@ def group_rollup(chain: DataFrame, heads: DataFrame, group_map: DataFrame) -> Da
             .select("group_name",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                       for c in ("listed_heads", "resolved_heads", "branch_rows", "distinct_codes")]))
+
+
+def introducing_brokers(chain: DataFrame, pairs: DataFrame, heads: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``chain`` with the futures firms that each branch introduces customers to.
+
+    ``pairs(futures_firm, ib)`` names introducing brokers as loosely as branches
+    are named, so they are resolved to head offices like branches.  A chain row
+    appears once for every pair of its head office, and once with nulls without any.
+    """
+    named = resolve_heads(pairs.select("futures_firm", F.col("ib").alias("name")), heads, aliases, keep_raw_name="ib")
+    named = named.where("head_name IS NOT NULL").select("head_name", "futures_firm", "ib")
+    return chain.join(named, "head_name", "left").select(*chain.columns, "futures_firm", "ib")

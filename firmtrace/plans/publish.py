@@ -41,24 +41,31 @@ def publish_tables(heads: DataFrame, branches: DataFrame, group_map: DataFrame,
     replace_table(group_map, root, "firm_to_group")
 
 
-def chain_view_sql(root: str, view_name: str = DEFAULT_VIEW) -> str:
-    """The view definition: branches left-joined to the group map on the exact head name."""
+def chain_view_sql(root: str, view_name: str = DEFAULT_VIEW, build: str = "", condition: str = "TRUE") -> str:
+    """The view definition: branches (``b``) left-joined to the group map on the exact head name; ``build`` labels it."""
     b = table_location(root, "branches")
     g = table_location(root, "firm_to_group")
     return (
-        f"CREATE OR REPLACE VIEW {view_name} AS\n"
+        f"CREATE OR REPLACE VIEW {view_name} TBLPROPERTIES ('build' = '{build}') AS\n"
         "SELECT b.code, b.name, b.head_name, g.group_name, b.address\n"
         f"FROM parquet.`{b}` AS b\n"
-        f"LEFT JOIN parquet.`{g}` AS g ON b.head_name = g.firm"
+        f"LEFT JOIN parquet.`{g}` AS g ON b.head_name = g.firm\n"
+        f"WHERE {condition}"
     )
 
 
-def publish_chain_view(spark: SparkSession, root: str, view_name: str = DEFAULT_VIEW) -> DataFrame:
+def publish_chain_view(spark: SparkSession, root: str, view_name: str = DEFAULT_VIEW, build: str = "",
+                       condition: str = "TRUE") -> DataFrame:
     """Register (or replace) the chain view over the curated tables and return it."""
-    spark.sql(chain_view_sql(root, view_name))
+    spark.sql(chain_view_sql(root, view_name, build, condition))
     return spark.table(view_name)
 
 
+def published_build(spark: SparkSession, view_name: str = DEFAULT_VIEW) -> str:
+    """The label of the build that readers of the view see."""
+    return spark.sql(f"SHOW TBLPROPERTIES {view_name} ('build')").first()["value"]
+
+
 def open_chain(spark: SparkSession, root: str) -> DataFrame:
     """The chain of the build under ``root``, for reading only; fail clearly when it has not been built.
 

@@ -217,6 +217,26 @@ def snapshot_summary(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.sum("n_records").cast("long").alias("records"))
 
 
+def snapshot_gaps(responses: DataFrame) -> DataFrame:
+    """How complete the fetched pages of every source and day are.
+
+    A page is lost if no response for it was valid, and shrunk if the one that
+    counts has fewer records than another valid one.  ``typical_records`` is the
+    median over the source's days with a landed page, so that a day of unusual
+    size stands out even if no page is missing.
+    """
+    judged = with_verdicts(responses).select(*PAGE_KEY, "response_id", "fetched_at", "n_records")
+    landed = F.max(F.when(F.col("n_records").isNotNull(), F.struct("fetched_at", "response_id", "n_records")))["n_records"]
+    pages = judged.groupBy(*PAGE_KEY).agg(landed.alias("landed"), F.max("n_records").alias("most"))
+    days = pages.groupBy("source", "snapshot_date").agg(
+        F.count("*").alias("pages"), F.count_if(F.col("landed").isNull()).alias("lost_pages"),
+        F.count_if(F.col("landed") < F.col("most")).alias("shrunk_pages"), F.sum("landed").alias("records"))
+    typical = days.groupBy("source").agg(F.median("records").alias("typical_records"))
+    return days.join(typical, "source").select(
+        "source", "snapshot_date", "pages", "lost_pages", "shrunk_pages", F.coalesce("records", F.lit(0)).alias("records"),
+        "typical_records", (F.col("lost_pages") + F.col("shrunk_pages") == 0).alias("complete"))
+
+
 def snapshot_records(pages: DataFrame) -> DataFrame:
     """Distinct (source, snapshot_date, code, name) over every landed page (non-null codes)."""
     code, name = (_field(F.col("rec"), F.col("source"), i).alias(f) for i, f in enumerate(RECORD_FIELDS[:2]))
