@@ -76,16 +76,17 @@ class FMIndex:
         ends = self._descend(np.concatenate([symbol, symbol]), np.concatenate([low, high]))
         return base + ends[:len(low)], base + ends[len(low):]
 
-    def repeated(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Matching statistics cut off at ``length``: which ``text[end - length:end]`` occur at least twice.
+    def repeated(self, text: np.ndarray, ends: np.ndarray, length: int,
+                 least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Matching statistics cut off at ``length``: which ``text[end - length:end]`` occur ``least`` times or more.
 
         Returns the index into ``ends`` of those, and their ranges of suffixes.
-        A search stops as soon as what it has read occurs only once.
+        A search stops as soon as what it has read occurs less often.
         """
         alive = np.arange(len(ends))
         low, high = np.zeros(len(ends), np.int64), np.full(len(ends), self.size, np.int64)
         for back in range(1, length + 1):
             low, high = self.step(text[ends[alive] - back], low, high)
-            more = high - low > 1
+            more = high - low >= least[alive]
             alive, low, high = alive[more], low[more], high[more]
         return alive, low, high

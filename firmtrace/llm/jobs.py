@@ -53,8 +53,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    """Every document's place in training sequences of 2,048 words, near duplicates apart."""
+    docs = read_table(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, simhash.near_duplicates(docs).select("doc_id", F.col("component_id").alias("cluster")))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

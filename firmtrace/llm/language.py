@@ -67,16 +67,23 @@ class LanguageModel:
         return best, np.clip((values.max(1) + 1) / 2, 0, 1)
 
     def knows(self, texts: list[str]) -> np.ndarray:
-        """Whether each text, or a part of it, holds the n-grams that are usual in some learned language."""
-        known = _likeness(presence([t[:PART].lower() for t in texts]), self.usual) >= self.floor
-        for i in np.flatnonzero(~known).tolist():
-            # Numbers, codes and markup can hide a language: its plain words alone are looked at as well.
-            for text in (texts[i], " ".join(PLAIN_WORD.findall(texts[i]))):
-                cuts = np.linspace(0, len(text), max(1, len(text) // PART) + 1).astype(int).tolist()
-                known[i] = known[i] or any(_likeness(presence([text[a:b].lower()]), self.usual)[0] >= self.floor
-                                           for a, b in zip(cuts, cuts[1:]))
+        """Whether at least half of each text's parts hold the n-grams that are usual in some learned language."""
+        known = self._known_share(texts) >= 0.5
+        # Numbers, codes and markup can hide a language: the plain words alone are looked at as well.
+        rest = np.flatnonzero(~known)
+        known[rest] = self._known_share([" ".join(PLAIN_WORD.findall(texts[i])) for i in rest.tolist()]) >= 0.5
         return known
 
+    def _known_share(self, texts: list[str]) -> np.ndarray:
+        """The share of parts of about ``PART`` characters, one at least, that are like a learned language."""
+        share = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            cuts = np.linspace(0, len(text), max(1, len(text) // PART) + 1).astype(int).tolist()
+            for a in range(0, len(cuts) - 1, 256):
+                parts = [text[b:c].lower() for b, c in zip(cuts[a:a + 256], cuts[a + 1:])]
+                share[i] += (_likeness(presence(parts), self.usual) >= self.floor).sum() / (len(cuts) - 1)
+        return share + 1e-9
+
 
 def _likeness(rows: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """About 1 for a text unlike all languages, and more for one that is like some language."""
@@ -176,7 +183,9 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel | None, min_score
     Texts in other languages and letters without sense are ``und`` here; a few
     senseless words are too short to tell from a language of the same letters.
     A score of 0.5 is where a language's regression says neither yes nor no;
-    short or mixed texts of a known language come somewhat lower.
+    short or mixed texts of a known language come somewhat lower.  Null texts and
+    those without a letter go.  Null ids, repeated rows and all columns stay, an
+    empty table gives no rows, and without a model none stay.
     """
     own = docs.select(F.struct(*docs.columns).alias("row"), "text")
     known = predict_languages(own, model, known_only=True).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))

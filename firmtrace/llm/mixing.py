@@ -85,7 +85,9 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, as often as it does.
 
     Documents stay whole: the one at a source's cut is kept in full.  Rows that
-    share a ``doc_id`` count as one document here.
+    share a ``doc_id``, or have none, count as one document here: all are taken as
+    often as the one that is taken most.  Texts that are null or have no words are
+    not taken, a null source is a source of its own, and an empty table gives no rows.
     """
     copies = (mix_sources(docs, **options).where("taken > 0")
               .groupBy(F.col("doc_id").alias("__taken_id"))

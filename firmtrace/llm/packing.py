@@ -8,6 +8,7 @@ it: where that one holds a conflict, the search moves on to the next.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +19,15 @@ from firmtrace.storage import materialize
 
 
 class _Bin:
-    """Room left, clusters as a bitmap, and one bitmap of sources for each repetition allowed."""
+    """Room left, clusters as a bitmap, and one bitmap of the sources that are in it once, twice and so on."""
 
     __slots__ = ("number", "room", "clusters", "sources")
 
-    def __init__(self, number: int, room: int, per_source: int):
-        self.number, self.room, self.clusters, self.sources = number, room, 0, [0] * per_source
+    def __init__(self, number: int, room: int, most: int):
+        self.number, self.room, self.clusters, self.sources = number, room, 0, [0] * most
 
-    def takes(self, cluster: int, source: int) -> bool:
-        return not (self.clusters & cluster or self.sources[-1] & source)
+    def takes(self, cluster: int, source: int, limit: int) -> bool:
+        return not (self.clusters & cluster or self.sources[limit - 1] & source)
 
     def add(self, size: int, cluster: int, source: int) -> None:
         self.room -= size
@@ -35,12 +36,20 @@ class _Bin:
         self.sources[level] |= source
 
 
+def source_limits(sizes: list[int], sources: list, capacity: int, per_source: int) -> dict:
+    """How many items of each source a bin may hold: twice its part of an even mixture, ``per_source`` at least."""
+    bins = max(1, sum(sizes) / capacity)
+    return {s: max(per_source, ceil(2 * n / bins)) for s, n in Counter(sources).items()}
+
+
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[int]:
     """The bin number of each item; large items are placed first.
 
-    No bin holds more than ``capacity``, one cluster twice, or more than
-    ``per_source`` items of a source.  A null cluster conflicts with nothing.
+    No bin holds more than ``capacity``, one cluster twice, or more items of a
+    source than :func:`source_limits` says.  A null cluster conflicts with nothing.
     """
+    limits = source_limits(sizes, sources, capacity, per_source)
+    most = min(max(limits.values(), default=1), len(sizes))
     repeated = [c for c, n in Counter(clusters).items() if n > 1 and c is not None]
     cluster_bit = {c: 1 << i for i, c in enumerate(repeated)}
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
@@ -49,13 +58,14 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
     placed, n_bins = [0] * len(sizes), 0
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size, cluster, source = sizes[i], cluster_bit.get(clusters[i], 0), source_bit[sources[i]]
+        limit = min(limits[sources[i]], most)
         chosen, larger = None, rooms >> size << size
         while larger and chosen is None:
             room = (larger & -larger).bit_length() - 1
-            chosen = next((b for b in by_room[room] if b.takes(cluster, source)), None)
+            chosen = next((b for b in by_room[room] if b.takes(cluster, source, limit)), None)
             larger &= larger - 1
         if chosen is None:
-            chosen = _Bin(n_bins, capacity, per_source)
+            chosen = _Bin(n_bins, capacity, most)
             n_bins += 1
         else:
             by_room[chosen.room].remove(chosen)
@@ -68,16 +78,19 @@ def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per
     return placed
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4,
+def pack_documents(docs: DataFrame, clusters: DataFrame | None = None, capacity: int = 2048, per_source: int = 4,
                    rows_per_task: int = 4000) -> DataFrame:
     """``doc_id, piece, first_word, n_words, bin_id, bin_words`` for ``docs(doc_id, text, source)``.
 
     A document longer than ``capacity`` words is cut into pieces of that size
-    and a rest, so all its words are packed.  No bin holds more than
-    ``capacity`` words, two documents of the same text (letter case aside), or
-    more than ``per_source`` documents of one source.  Documents are dealt
-    evenly, whatever their source, to tasks that fill bins of their own; at
-    most a few bins a task stay underfilled.
+    and a rest, so all its words are packed.  No bin holds more than ``capacity``
+    words or two documents of one cluster.  ``clusters(doc_id, cluster)`` may name
+    groups of near duplicates; without it, documents of the same text (letter case
+    aside) are a cluster.  No source has more than ``per_source`` documents in a
+    bin, or twice its part of an even mixture where that is more.  Documents are
+    dealt evenly, whatever their source, to tasks that fill bins of their own.
+    Bins stay underfilled only where conflicts leave nothing that fits, as in a
+    corpus made mostly of copies.
 
     A null or empty text is one piece of no words, and takes room in no bin but
     still has one.  A null source is a source of its own, null ids are kept,
@@ -87,6 +100,11 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 4,
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"),
                         F.xxhash64(F.lower("text")).alias("cluster"))
     # Written before dealing, so that a row's number is the same in every attempt of a task.
+    if clusters is not None:
+        named = (clusters.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("named_id"))
+                 .agg(F.xxhash64(F.min("cluster")).alias("named")))
+        sized = (sized.join(named, sized["doc_id"] == named["named_id"], "left")
+                 .withColumn("cluster", F.coalesce("named", "cluster")).drop("named_id", "named"))
     sized = materialize(sized.withColumn("cluster", F.when(F.col("words") > 0, F.col("cluster"))), "sizes")
     tasks = max(1, -(-sized.count() // rows_per_task))
     last = F.greatest(F.ceil(F.col("words") / capacity) - 1, F.lit(0)).cast("int")

@@ -244,8 +244,7 @@ class _Shard:
         if not len(indexed):
             return tuple(np.zeros(0, np.int64) for _ in range(4))
 
-        # The text of the index: symbol 0, then each segment followed by 0.  A segment with copies stands in it twice
-        # in effect: its own smallest id already counts for all its windows.
+        # The text of the index: symbol 0, then each segment followed by 0, once however many copies it has.
         own = sizes[indexed]
         word = np.repeat(starts[indexed], own) + _ramp(own)
         begin = np.cumsum(own + 1) - own
@@ -256,8 +255,9 @@ class _Shard:
         index = FMIndex(text, window)
         windows = own - window + 1
         ends = np.repeat(begin, windows) + _ramp(windows) + window
-        least = np.repeat(first_id[indexed], windows)
-        found, low, high = index.repeated(text, ends, window)
+        least = np.full(len(ends), LAST_ID)
+        # A window that stands in the index once is a repeat only if its segment has copies.
+        found, low, high = index.repeated(text, ends, window, np.where(np.repeat(copies[indexed] > 1, windows), 1, 2))
         if len(found):
             ranges, which = np.unique(low, return_inverse=True)
             upto = np.zeros(len(ranges), np.int64)

@@ -35,6 +35,7 @@ FEATURES = {
 
 # Texts of fewer words, or with a larger part of their words in repeated windows, fail whatever is learned.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
+BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -55,7 +56,11 @@ def _repeated_words(words: list[bytes]) -> int:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``STATISTICS`` for each row of ``docs(doc_id, text)``; a null text has only zeros."""
+    """``doc_id`` and ``STATISTICS`` for each row of ``docs(doc_id, text)``.
+
+    A null text has only zeros.  Null ids and repeated rows are kept, an empty
+    table gives no rows, and other columns are ignored.
+    """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             rows = []
@@ -150,8 +155,11 @@ def train(statistics: DataFrame, labels: DataFrame, most_rows: int = 20_000, **o
     """Learn from ``statistics`` joined to ``labels(doc_id, quality)``, where quality 0 is poor and 1 is good.
 
     About ``most_rows`` labelled texts at most, picked by a hash of their id,
-    reach the driver, as a few numbers each.  Null labels are left out.
+    reach the driver, as a few numbers each.  Texts that fail the fixed limits
+    anyway teach nothing and are left out, as are null ids and labels.  Repeated
+    rows count each time.  Without labelled texts there are no rules.
     """
+    statistics = statistics.where(f"NOT ({BASE_FAILED})")
     labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     share = min(1.0, most_rows / max(1, labelled.count()))
     picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -162,6 +170,9 @@ def train(statistics: DataFrame, labels: DataFrame, most_rows: int = 20_000, **o
 
 
 def judge_quality(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``statistics`` with ``base_failed`` and ``kept``: neither too short nor repetitive, and covered by no rule."""
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    """``statistics`` with ``base_failed`` and ``kept``: neither too short nor repetitive, and covered by no rule.
+
+    All rows stay, repeated ones and those without an id included; a null text is too short.
+    """
+    failed = F.expr(BASE_FAILED)
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & passes(rules))

@@ -117,7 +117,8 @@ def scan_secrets(docs: DataFrame, ledger: str, rules=RULES) -> DataFrame:
 def redact_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]", rules=RULES) -> DataFrame:
     """``docs`` with every found span replaced by ``mask``; spans that overlap or touch become one.
 
-    All rows and columns stay, and texts without findings are unchanged.
+    All rows and columns stay, repeated rows and null ids included.  Texts without
+    findings are unchanged, a null text stays null, and an empty table gives no rows.
     """
     found = (update_ledger(docs, ledger, rules).where(F.size("findings") > 0)
              .select(F.col("blob").alias("__blob"), F.col("findings").alias("__findings")))

@@ -160,10 +160,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component, the document with the smallest id.
+    """The rows of ``docs`` without near duplicates: one row of each component, that with the smallest id.
 
-    Rows that share a ``doc_id`` are one document; a component without any id keeps its rows.
+    A null id comes after all others.  Of rows that share an id, or have none, one
+    stays for each component; it depends on their texts alone, and repeated rows
+    leave one.  Null and empty texts are near duplicates of each other.  An empty
+    table gives no rows, and all columns stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    text_sum = F.xxhash64("text")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_sum.alias("text_sum"))
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = found.select("component_id.*").distinct().select(F.col("doc_id").alias("kept_id"), F.col("text_sum").alias("kept_sum"))
+    summed = docs.withColumn("__text_sum", text_sum)
+    return (summed.join(kept, summed["doc_id"].eqNullSafe(kept["kept_id"]) & (summed["__text_sum"] == kept["kept_sum"]), "left_semi")
+            .dropDuplicates(["doc_id", "__text_sum"]).drop("__text_sum"))

@@ -4,13 +4,13 @@ A byte-level BPE first splits a text into pre-tokens and then encodes each on
 its own.  Two facts make it possible to encode a text in parts:
 
 * A space followed by a visible character always starts a pre-token, whatever
-  stands before it.  Ordinary documents are counted by such units, and a unit
-  that occurs again is encoded once.
+  stands before it.  Short documents are counted by such units, and a unit that
+  occurs again is encoded once.
 * The splitter reads left to right and keeps no state between pre-tokens.  If
   two encodings of overlapping chunks both start a pre-token at one position,
   and the left one was right up to there, the right one is right from there on.
 
-Huge documents are therefore encoded in overlapping chunks with offsets and
+Longer documents are therefore encoded in overlapping chunks with offsets and
 spliced at a common pre-token boundary.  Where the overlap holds none, as in a
 run of letters without end, the overlap is doubled until one is found or the
 right chunk starts where the left one did and replaces it.
@@ -97,7 +97,7 @@ class _UnitCounter:
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024,
-                 chunk_chars: int = 1 << 16, overlap_chars: int = 512) -> DataFrame:
+                 chunk_chars: int = 1 << 12, overlap_chars: int = 128) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each row of ``docs(doc_id, text)``.
 
     ``tokenizer_file`` is a byte-level BPE of the tokenizers library (.json),

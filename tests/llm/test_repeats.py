@@ -31,7 +31,7 @@ def test_index_finds_what_occurs_twice():
     text = np.concatenate([[0], draw.integers(1, 6, 700), [0]])
     index = FMIndex(text, 5)
     ends = np.arange(6, 702)
-    found, low, high = index.repeated(text, ends, 5)
+    found, low, high = index.repeated(text, ends, 5, np.full(len(ends), 2))
     places = {}
     for e in ends:
         places.setdefault(tuple(text[e - 5:e]), set()).add(e - 5)
@@ -76,3 +76,21 @@ def test_no_shard_grows_with_one_word(spark):
     assert len(sizes) > 20 and max(sizes) < 3 * sum(sizes) / len(sizes)
     got = sorted(map(tuple, remove_repeats(docs, shard_bytes=20_000).collect()), key=str)
     assert got == plain_removal(rows, 13)
+
+
+def test_every_repeat_is_found_by_the_index(spark, monkeypatch):
+    from firmtrace.llm import repeats
+
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "x " + text), (4, text + " y")], "doc_id long, text string")
+    blocks = dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 1 << 40).collect()
+
+    def found():
+        shard = repeats._Shard(13)
+        shard.add([bytes(b.block) for b in blocks])
+        return {int(i) for i in shard.repeats()[0]}
+
+    assert found() == {2, 3, 4}
+    nothing = np.zeros(0, np.int64)
+    monkeypatch.setattr(FMIndex, "repeated", lambda *_: (nothing, nothing, nothing))
+    assert found() == set()

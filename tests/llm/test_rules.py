@@ -48,3 +48,11 @@ def test_expression_and_held_out_accuracy(spark, data_root):
     good, poor = (judged.where(F.col("quality") == q).agg(F.avg(F.col("kept").cast("int"))).first()[0] for q in (1, 0))
     print(learned, good, poor)
     assert good > 0.9 and poor < 0.5
+
+
+def test_rules_decide_only_what_the_fixed_limits_leave(spark, data_root):
+    read = lambda name: spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet"))
+    statistics = rules.text_statistics(read("documents")).cache()
+    learned = rules.train(statistics, read("labels"))
+    rest = statistics.where(f"NOT ({rules.BASE_FAILED})")
+    assert all(rest.where(r.sql()).count() for r in learned), learned

@@ -80,3 +80,10 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect()}
     assert roots == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
+
+
+def test_one_row_of_each_component_stays(spark):
+    """Whatever ids are missing or repeated."""
+    rows = [(None, "a b"), (4, "a b"), (4, "a b"), (None, "alone here"), (None, "alone here"), (5, "x"), (5, "quite another text"), (6, "x"), (7, None), (8, "")]
+    kept = keep_one_of_each(spark.createDataFrame([(*r, "c") for r in rows], "doc_id long, text string, component_id string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(4, "a b"), (5, "quite another text"), (5, "x"), (7, None), (None, "alone here")]
