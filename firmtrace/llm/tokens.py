@@ -22,7 +22,6 @@ import re
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,18 +39,29 @@ CACHED_UNITS = 400_000
 
 
 class _Chunk:
-    """Where the pre-tokens of ``text[start:stop]`` begin, and the index of each one's first token."""
+    """An encoding of ``text[start:stop]`` that is asked for pre-tokens only near its edges."""
 
     def __init__(self, tokenizer, text: str, start: int, stop: int):
-        encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
-        words = np.array([-1 if w is None else w for w in encoding.word_ids], dtype=np.int64)
-        self.start, self.stop, self.n_tokens = start, stop, len(words)
-        self.first = np.flatnonzero(np.diff(words, prepend=-2))
-        offsets = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)
-        self.begins = offsets[self.first, 0] + start
+        self.encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
+        self.start, self.stop, self.n_tokens = start, stop, len(self.encoding)
+
+    def _begins(self, tokens: range, within: range) -> dict[int, int]:
+        found, word = {}, self.encoding.token_to_word
+        for i in tokens:
+            at = self.encoding.token_to_chars(i)[0] + self.start
+            if at not in within:
+                break
+            if i == 0 or word(i) != word(i - 1):
+                found[at] = i
+        return found
+
+    def first_begins(self, stop: int) -> dict[int, int]:
+        """Where the pre-tokens before ``stop`` begin, with the index of each one's first token."""
+        return self._begins(range(self.n_tokens), range(self.start, stop))
 
-    def tokens_before(self, position: int) -> int:
-        return int(self.first[np.searchsorted(self.begins, position)])
+    def last_begins(self, start: int) -> dict[int, int]:
+        """The same for those from ``start`` on."""
+        return self._begins(range(self.n_tokens - 1, -1, -1), range(start, self.stop))
 
 
 def spliced_count(tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> int:
@@ -67,11 +77,11 @@ def spliced_count(tokenizer, text: str, chunk_chars: int, overlap_chars: int) ->
             if start == splice:
                 left, counted = right, 0
                 break
-            common = np.intersect1d(left.begins[left.begins <= left.stop - EDGE], right.begins)
-            if len(common):
-                splice = int(common[-1])
-                total += left.tokens_before(splice) - counted
-                left, counted = right, right.tokens_before(splice)
+            before, after = left.last_begins(start), right.first_begins(left.stop - EDGE + 1)
+            if common := before.keys() & after.keys():
+                splice = max(common)
+                total += before[splice] - counted
+                left, counted = right, after[splice]
                 break
             overlap *= 2
     return total + left.n_tokens - counted
