@@ -107,7 +107,7 @@ class _UnitCounter:
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, max_tokens: int = 1024,
-                 chunk_chars: int = 1 << 12, overlap_chars: int = 128) -> DataFrame:
+                 chunk_chars: int = 1 << 14, overlap_chars: int = 128) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for each row of ``docs(doc_id, text)``.
 
     ``tokenizer_file`` is a byte-level BPE of the tokenizers library (.json),
