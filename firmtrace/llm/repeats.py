@@ -12,7 +12,9 @@ windows are dealt by all their words instead, and equal ones still meet.
 Each shard builds an FM-index of its distinct segments and streams their words
 through it.  Ranges found for whole windows give the smallest document id for
 each, and every copy of a segment is judged by those.  Copies of one segment are
-indexed once, so a passage that many documents share stays small.
+indexed once, so a passage that many documents share stays small.  Of a segment with
+too many copies for one task, only the smallest ids go to the shard; it returns
+what it found for each window, and a join brings that to all copies.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import hashlib
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from firmtrace.llm.fm_index import FMIndex
 from firmtrace.storage import materialize
 
 LAST_ID = np.iinfo(np.int64).max  # stands for a null id, which no document comes after
+PAGE = 1 << 15  # bits in a bitmap that Spark builds
+PAGES = 1 << 11
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 IS_WORD = np.ones(256, bool)
@@ -93,8 +98,38 @@ def _joined(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarr
     return raw, begins, ends, codes, np.searchsorted(offsets, begins, side="right") - 1
 
 
-def crowded_anchors(docs: DataFrame, window: int, limit: int) -> tuple[np.ndarray, int]:
-    """Anchors of more than ``limit`` different windows in ``docs(text)``, sorted, and the number of those windows.
+class Marks:
+    """A set of 64-bit codes that never takes more than 8 MB: it keeps their last 26 bits.
+
+    It holds every code that was marked and, by chance, a few others.
+    """
+
+    def __init__(self, pages: dict[int, bytes]):
+        self.row = np.zeros(PAGES, np.int64)
+        self.row[list(pages)] = np.arange(1, len(pages) + 1)
+        self.bits = np.frombuffer(bytes(PAGE // 8) + b"".join(pages.values()), np.uint8).reshape(-1, PAGE // 8)
+
+    def __bool__(self) -> bool:
+        return len(self.bits) > 1
+
+    def holds(self, codes: np.ndarray) -> np.ndarray:
+        slot = slots(codes)
+        return (self.bits[self.row[slot // PAGE], slot % PAGE >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def slots(codes: np.ndarray) -> np.ndarray:
+    return (codes % np.uint64(PAGE * PAGES)).astype(np.int64)
+
+
+def marked(counts: DataFrame) -> tuple[Marks, int]:
+    """The slots of ``counts(slot, n)`` as a set, and the sum of ``n``."""
+    pages = (counts.groupBy(F.expr(f"slot div {PAGE}").alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % PAGE).alias("bits"), F.sum("n").alias("n")).collect())
+    return Marks({r.page: bytes(r.bits) for r in pages}), sum(r.n for r in pages)
+
+
+def crowded_anchors(docs: DataFrame, window: int, limit: int) -> tuple[Marks, int]:
+    """Anchors of more than ``limit`` different windows in ``docs(text)``, and the number of those windows.
 
     Large numbers are estimated from the windows whose code is a multiple of
     some number: copies of a window are all in or all out, and count once.
@@ -109,16 +144,46 @@ def crowded_anchors(docs: DataFrame, window: int, limit: int) -> tuple[np.ndarra
             code = window_codes(codes, window)
             chosen = (doc[:len(code)] == doc[window - 1:]) & (code % np.uint64(every) == 0)
             anchor = anchors(codes, ends - begins, window)
-            yield pa.RecordBatch.from_arrays([pa.array(c[chosen].view(np.int64)) for c in (anchor, code)], ["anchor", "code"])
+            yield pa.RecordBatch.from_arrays([pa.array(slots(anchor[chosen])), pa.array(code[chosen].view(np.int64))], ["slot", "code"])
 
-    found = (docs.select("text").mapInArrow(read, "anchor long, code long").distinct()
-             .groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > limit // every).collect())
-    return np.sort(np.array([r.anchor for r in found], np.int64).view(np.uint64)), every * sum(r.n for r in found)
+    found, n = marked(docs.select("text").mapInArrow(read, "slot long, code long").distinct()
+                      .groupBy("slot").agg(F.count("*").alias("n")).where(F.col("n") > limit // every))
+    return found, every * n
 
 
-def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int,
-              crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each shard a block of segments: their words, and the document and first word of each."""
+@dataclass
+class _Cut:
+    """The segments of some texts: windows ``starts`` to ``stops`` (exclusive), counted in words of all texts."""
+
+    ids: np.ndarray
+    sums: np.ndarray
+    raw: bytes
+    begins: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
+    doc: np.ndarray
+    first_word: np.ndarray
+    anchor: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+    def names(self, window: int) -> np.ndarray:
+        sizes = self.stops - self.starts + window - 1
+        return segment_names(self.codes[np.repeat(self.starts, sizes) + _ramp(sizes)], sizes)
+
+    def places(self) -> np.ndarray:
+        """The place of each segment's first word in its document."""
+        return self.starts - self.first_word[self.doc[self.starts]]
+
+
+def segment_names(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Segments are told apart by a sum over their words and places, 64 bits wide."""
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    return _mixed(np.add.reduceat(_mixed(codes + (_ramp(sizes) + 1).astype(np.uint64) * ODD), np.cumsum(sizes) - sizes))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], window: int, crowded: Marks) -> Iterator[_Cut]:
     for batch in pieces(batches, max_bytes=6 << 20):
         ids = batch.column("doc_id").fill_null(LAST_ID).to_numpy(zero_copy_only=False)
         sums = batch.column("text_sum").to_numpy(zero_copy_only=False)
@@ -126,11 +191,9 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int,
         raw, begins, ends, codes, doc = _joined(texts)
         if len(codes) < window:
             continue
-        first_word = np.searchsorted(doc, np.arange(len(texts)))
         anchor = anchors(codes, ends - begins, window)
-        if len(crowded):
-            slot = np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)
-            anchor = np.where(crowded[slot] == anchor, window_codes(codes, window), anchor)
+        if crowded:
+            anchor = np.where(crowded.holds(anchor), window_codes(codes, window), anchor)
         whole = doc[:len(anchor)] == doc[window - 1:]
         new = np.ones(len(anchor), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | ~whole[:-1]
@@ -138,17 +201,50 @@ def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int,
         # A segment's windows end where the next segment, or the document's last window, does.
         breaks = np.flatnonzero(np.concatenate([new | ~whole, [True]]))
         stops = breaks[np.searchsorted(breaks, starts, side="right")]
-        shard = (_mixed(anchor[starts]) % np.uint64(shards)).astype(np.int64)
+        yield _Cut(ids, sums, raw, begins, ends, codes, doc, np.searchsorted(doc, np.arange(len(texts))), anchor, starts, stops)
+
+
+def common_segments(docs: DataFrame, window: int, crowded: Marks, limit: int) -> Marks:
+    """Segments that occur more than about ``limit`` times, estimated from documents drawn by their ids."""
+    every = min(256, max(1, limit // 256))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cut in _cut(batches, window, crowded):
+            yield pa.RecordBatch.from_arrays([pa.array(slots(cut.names(window)))], ["slot"])
+
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(every)) == 0)
+    return marked(drawn.mapInArrow(read, "slot long").groupBy("slot").agg(F.count("*").alias("n"))
+                  .where(F.col("n") > limit // every))[0]
+
+
+def _without_most_copies(cut: _Cut, window: int, common: Marks) -> None:
+    """Keep two copies of each common segment, those with the smallest ids."""
+    names = cut.names(window)
+    held = np.flatnonzero(common.holds(names))
+    held = held[np.lexsort((cut.ids[cut.doc[cut.starts[held]]], names[held]))]
+    spare = held[2:][names[held[2:]] == names[held[:-2]]]
+    cut.starts, cut.stops = np.delete(cut.starts, spare), np.delete(cut.stops, spare)
+
+
+def _segments(batches: Iterator[pa.RecordBatch], window: int, shards: int, crowded: Marks,
+              common: Marks) -> Iterator[pa.RecordBatch]:
+    """For each shard a block of segments: their words, and the document and first word of each."""
+    for cut in _cut(batches, window, crowded):
+        if common:
+            _without_most_copies(cut, window, common)
+        starts, doc = cut.starts, cut.doc
+        shard = (_mixed(cut.anchor[starts]) % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
-        first_byte, last_byte = begins[starts].tolist(), ends[stops + window - 2].tolist()
+        first_byte, last_byte = cut.begins[starts].tolist(), cut.ends[cut.stops + window - 2].tolist()
+        places = cut.places().astype(np.int32)
         rows = []
         for a, b in zip(cuts, cuts[1:]):
             own = order[a:b]
-            words = b"\n".join([raw[first_byte[i]:last_byte[i]] for i in own.tolist()])
+            words = b"\n".join([cut.raw[first_byte[i]:last_byte[i]] for i in own.tolist()])
             docs, which = np.unique(doc[starts[own]], return_inverse=True)
-            at = (starts[own] - first_word[doc[starts[own]]]).astype(np.int32)
-            rows.append((int(shard[own[0]]), _packed(words, ids[docs], sums[docs], np.diff(which, prepend=0).astype(np.int16), at)))
+            rows.append((int(shard[own[0]]), _packed(words, cut.ids[docs], cut.sums[docs], np.diff(which, prepend=0).astype(np.int16),
+                                                     places[own])))
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()),
                                           pa.array([r[1] for r in rows], pa.binary())], ["shard", "block"])
 
@@ -181,6 +277,7 @@ class _Shard:
         self.codes, self.sizes = [], []  # words of the segments that are kept, and their numbers
         self.seen = np.zeros(0, np.uint64)
         self.number = np.zeros(0, np.int64)
+        self.judged = None  # indexed segments, the numbers of their windows, and the smallest id for each window
 
     def add(self, blocks: list[bytes]) -> None:
         kinds = (None, np.int64, np.int64, np.int16, np.int32)
@@ -196,9 +293,7 @@ class _Shard:
         begins, _, codes = word_codes(raw)
         sizes = np.diff(np.searchsorted(begins, np.concatenate([[0], np.flatnonzero(raw == 10), [len(raw)]])))
         starts = np.cumsum(sizes) - sizes
-        # Segments are told apart by a sum over their words and places, 64 bits wide.
-        place = (np.arange(len(codes)) - np.repeat(starts, sizes) + 1).astype(np.uint64)
-        name = _mixed(np.add.reduceat(_mixed(codes + place * ODD), starts))
+        name = segment_names(codes, sizes)
         distinct, first, which = np.unique(name, return_index=True, return_inverse=True)
         slot = np.searchsorted(self.seen, distinct)
         known = np.zeros(len(distinct), bool)
@@ -265,6 +360,8 @@ class _Shard:
             held = np.concatenate([id_at[index.suffixes], [LAST_ID]])
             least[found] = np.minimum.reduceat(held, np.column_stack([ranges, upto]).ravel())[::2][which]
 
+        self.judged = indexed, windows, least
+
         # Every copy of an indexed segment, window by window.
         row = np.full(len(sizes), -1)
         row[indexed] = np.arange(len(indexed))
@@ -283,6 +380,20 @@ class _Shard:
             out.append((place["doc"][source], place["sum"][source], place["at"][source] + step[a], b - a + window))
         return tuple(np.concatenate(c) for c in zip(*out))
 
+    def first_holders(self, common: Marks) -> tuple[np.ndarray, ...]:
+        """For common segments: name, and for each run of windows with one smallest id that id, the first window and the words."""
+        if self.judged is None:
+            return tuple(np.zeros(0, np.int64) for _ in range(4))
+        indexed, windows, least = self.judged
+        names = np.empty(len(self.seen), np.uint64)
+        names[self.number] = self.seen
+        owner, step = np.repeat(np.arange(len(indexed)), windows), _ramp(windows)
+        a = np.flatnonzero((step == 0) | (np.diff(least, prepend=0) != 0))
+        n = np.diff(a, append=len(least))
+        name = names[indexed[owner[a]]]
+        kept = common.holds(name) & (least[a] < LAST_ID)
+        return name[kept].view(np.int64), least[a][kept], step[a][kept], n[kept] + self.window - 1
+
 
 def _ramp(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... for each size in turn."""
@@ -295,28 +406,44 @@ def _merged(keys, values, new_keys, new_values) -> tuple[np.ndarray, np.ndarray]
     return keys[order], values[order]
 
 
-def dealt_segments(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """``shard, block``: the segments of ``docs(doc_id, text, text_sum)``, in shards of about ``shard_bytes`` of text.
+@dataclass
+class Dealt:
+    """``segments(shard, block)``, and which anchors are crowded and which segments common."""
+
+    segments: DataFrame
+    crowded: Marks
+    common: Marks
+
+
+def dealt_segments(docs: DataFrame, window: int, shard_bytes: int, max_copies: int = 1 << 20) -> Dealt:
+    """The segments of ``docs(doc_id, text, text_sum)``, in shards of about ``shard_bytes`` of text.
 
-    No anchor brings a shard more than about a sixteenth of the different windows that it is meant to hold.
+    No anchor brings a shard more than about a sixteenth of the different windows
+    that it is meant to hold, and no segment more than about ``max_copies`` copies.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     crowded, alone = crowded_anchors(docs, window, shard_bytes // 128)
+    common = common_segments(docs, window, crowded, max_copies)
     # Windows that travel alone bring all their words, of about 8 bytes.
     shards = (total + 8 * window * alone) // shard_bytes + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _segments(batches, window, shards, crowded)
+        return _segments(batches, window, shards, crowded, common)
 
-    return docs.mapInArrow(deal, "shard int, block binary")
+    return Dealt(docs.mapInArrow(deal, "shard int, block binary"), crowded, common)
 
 
-def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20, max_copies: int = 1 << 20) -> DataFrame:
     """``doc_id, text_sum, at, n``: runs of words of ``docs(doc_id, text)`` that smaller ids hold, window by window.
 
     ``text_sum`` is a checksum of the text, so that rows that share an id keep
     their own runs.  Runs may overlap.  A null id is ``LAST_ID``.
     """
+    own = docs.select(F.col("doc_id").cast("long"), "text", text_sum(F.col("text")).alias("text_sum"))
+    dealt = dealt_segments(own, window, shard_bytes, max_copies)
+    crowded, common = dealt.crowded, dealt.common
+    columns = ("doc_id", "text_sum", "at", "n")
+
     def search(table: pa.Table) -> pa.Table:
         held, waiting, size = _Shard(window), [], 0
         for block in table.column("block"):
@@ -327,18 +454,37 @@ def repeated_passages(docs: DataFrame, window: int = 13, shard_bytes: int = 8 <<
                 waiting, size = [], 0
         if waiting:
             held.add(waiting)
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("doc_id", "text_sum", "at", "n"), held.repeats())})
-
-    own = docs.select(F.col("doc_id").cast("long"), "text", text_sum(F.col("text")).alias("text_sum"))
-    return (dealt_segments(own, window, shard_bytes).groupBy("shard")
-            .applyInArrow(search, "doc_id long, text_sum long, at long, n long"))
+        runs = pa.table({name: pa.array(c, pa.int64()) for name, c in zip(columns, held.repeats())})
+        if not common:
+            return runs
+        holders = pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("segment", "doc_id", "at", "n"), held.first_holders(common))})
+        return pa.concat_tables([runs, holders], promote_options="default").select([*columns, "segment"])
+
+    by_shard = dealt.segments.groupBy("shard")
+    schema = ", ".join(f"{c} long" for c in columns)
+    if not common:
+        return by_shard.applyInArrow(search, schema)
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cut in _cut(batches, window, crowded):
+            names = cut.names(window)
+            held = np.flatnonzero(common.holds(names))
+            doc = cut.doc[cut.starts[held]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (names[held].view(np.int64), cut.ids[doc], cut.sums[doc], cut.places()[held])],
+                                             ["segment", "doc_id", "text_sum", "place"])
+
+    found = materialize(by_shard.applyInArrow(search, f"{schema}, segment long"), "passages")
+    holders = found.where("segment IS NOT NULL").select("segment", F.col("doc_id").alias("holder"), "at", "n")
+    judged = (own.mapInArrow(copies, "segment long, doc_id long, text_sum long, place long").join(holders, "segment")
+              .where("holder < doc_id").select("doc_id", "text_sum", (F.col("place") + F.col("at")).alias("at"), "n"))
+    return found.where("segment IS NULL").select(*columns).unionByName(judged)
 
 
 def text_sum(text):
     return F.crc32(F.coalesce(text, F.lit("")))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20, max_copies: int = 1 << 20) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for each row of ``docs(doc_id, text)``.
 
     Every word in a window of ``window`` words that also starts in a document
@@ -350,7 +496,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 8 << 20
     Rows that repeat an id are one document: none is removed for another's sake.
     An empty table gives no rows, and other columns are ignored.
     """
-    runs = materialize(repeated_passages(docs, window, shard_bytes), "repeats")
+    runs = materialize(repeated_passages(docs, window, shard_bytes, max_copies), "repeats")
     by_doc = (runs.groupBy(F.col("doc_id").alias("run_id"), F.col("text_sum").alias("run_sum"))
               .agg(F.collect_list(F.struct("at", "n")).alias("runs")))
     own = docs.select("doc_id", "text")

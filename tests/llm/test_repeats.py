@@ -40,8 +40,8 @@ def test_index_finds_what_occurs_twice():
         assert set(index.suffixes[a:b]) == places[tuple(text[ends[f] - 5:ends[f]])]
 
 
-@pytest.mark.parametrize("shard_bytes", [4000, 1 << 24])
-def test_removal_equals_plain_comparison(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, max_copies", [(4000, 1 << 20), (1 << 24, 1 << 20), (4000, 3), (1 << 24, 1)])
+def test_removal_equals_plain_comparison(spark, shard_bytes, max_copies):
     draw = random.Random(9)
     words = ["a", "b", "ccc", "dé", "longerword", "Longerword", "x" * 20]
     passage = draw.choices(words, k=60)
@@ -56,7 +56,7 @@ def test_removal_equals_plain_comparison(spark, shard_bytes):
         rows.append((i, " ".join(text)))
     draw.shuffle(rows)
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_words int")
-    got = sorted(map(tuple, remove_repeats(docs, window=13, shard_bytes=shard_bytes).collect()), key=str)
+    got = sorted(map(tuple, remove_repeats(docs, 13, shard_bytes, max_copies).collect()), key=str)
     assert got == plain_removal(rows, 13)
     assert remove_repeats(docs.limit(0)).count() == 0
 
@@ -70,7 +70,7 @@ def test_no_shard_grows_with_one_word(spark):
         rows.append((i, " ".join(text)))
     rows += [(3000 + i, rows[i][1]) for i in range(0, 3000, 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    shards = (dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 20_000).groupBy("shard")
+    shards = (dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 20_000).segments.groupBy("shard")
               .agg(F.sum(F.length("block")).alias("size")).collect())
     sizes = [r.size for r in shards]
     assert len(sizes) > 20 and max(sizes) < 3 * sum(sizes) / len(sizes)
@@ -78,12 +78,34 @@ def test_no_shard_grows_with_one_word(spark):
     assert got == plain_removal(rows, 13)
 
 
+def test_no_shard_grows_with_the_copies_of_a_passage(spark):
+    draw = random.Random(6)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, " ".join(f"w{draw.randrange(9999)}" for _ in range(20)) + " " + passage) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    cut = docs.withColumn("text_sum", text_sum(F.col("text")))
+
+    def copies(max_copies):
+        """The most copies that one shard gets of words too deep in the passage to stand in a window with others."""
+        from firmtrace.llm import repeats
+
+        blocks = dealt_segments(cut, 13, 40_000, max_copies).segments.collect()
+        found = {}
+        for b in blocks:
+            found[b.shard] = found.get(b.shard, 0) + repeats._unpacked(bytes(b.block), (None, np.int64, np.int64, np.int16, np.int32))[0].count(b"p13 p14 ")
+        return max(found.values())
+
+    assert copies(1 << 20) >= 4000 and copies(500) < 400
+    got = sorted(map(tuple, remove_repeats(docs, 13, 40_000, 500).collect()), key=str)
+    assert got == plain_removal(rows, 13)
+
+
 def test_every_repeat_is_found_by_the_index(spark, monkeypatch):
     from firmtrace.llm import repeats
 
     text = " ".join(f"w{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text), (2, text), (3, "x " + text), (4, text + " y")], "doc_id long, text string")
-    blocks = dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 1 << 40).collect()
+    blocks = dealt_segments(docs.withColumn("text_sum", text_sum(F.col("text"))), 13, 1 << 40).segments.collect()
 
     def found():
         shard = repeats._Shard(13)
