@@ -23,6 +23,7 @@ from firmtrace.operators.resolve import resolve_heads
 from firmtrace.plans import build as build_plan
 from firmtrace.plans import publish
 from firmtrace.plans.ingest import ingest_responses
+from firmtrace.plans.searchindex import search_stored_index, write_search_index
 from firmtrace.plans.searchlog import (
     batch_search_requests as answer_search_log,
     dedup_search_requests as dedup_log,
@@ -380,6 +381,14 @@ def published_chain_search(spark: SparkSession, tables_dir: str,
     return search_published(spark.newSession(), keywords, cap).hits
 
 
+def indexed_chain_search(spark: SparkSession, tables_dir: str, keywords: tuple[str, ...] = (DEFAULT_KEYWORD, "臺穎", "澄沛金控"),
+                         cap: int = search.DEFAULT_CAP) -> DataFrame:
+    """Store the chain with a search index, then find the hits of each keyword in the few files that can hold them."""
+    root = scratch_dir(spark, "search-index", keep=True)
+    write_search_index(_shared_chain(spark, tables_dir), root)
+    return search_stored_index(spark, root, keywords, cap).hits
+
+
 def search_published(spark: SparkSession, keywords: Iterable[str], cap: int = search.DEFAULT_CAP) -> search.SearchResult:
     """Hits and group footprint of every keyword in the chain that is published already; nothing is written."""
     return search.search_keywords(publish.open_published_chain(spark), keywords, cap)

@@ -14,7 +14,7 @@ hit groups, never a list collected on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -117,7 +117,12 @@ def search_chain(chain: DataFrame, keyword: str | None, cap: int = DEFAULT_CAP)
 
 def search_keywords(chain: DataFrame, keywords: Iterable[str], cap: int = DEFAULT_CAP) -> SearchResult:
     """:func:`search_chain` for each distinct keyword, told apart by a column ``keyword``; no keywords find nothing."""
-    found = [(k, search_chain(chain, k, cap)) for k in dict.fromkeys(keywords) or [None]]
+    return answer_each(keywords, lambda keyword: search_chain(chain, keyword, cap))
+
+
+def answer_each(keywords: Iterable[str], answer: Callable[[str | None], SearchResult]) -> SearchResult:
+    """What ``answer`` finds for each distinct keyword, told apart by a column ``keyword``."""
+    found = [(k, answer(k)) for k in dict.fromkeys(keywords) or [None]]
     hits, footprint = (reduce(DataFrame.unionByName, [getattr(r, part).select(F.lit(k).cast("string").alias("keyword"), "*") for k, r in found])
                        for part in ("hits", "footprint"))
     columns = ["keyword", "position", *[c for c in hits.columns if c not in ("keyword", "position")]]
