@@ -7,12 +7,15 @@ block, candidates that can no longer reach the k-th best are dropped and the
 others are moved together.
 
 Queries and candidates are dealt into groups of bounded size, and each pair of
-groups is one task, so no side is ever broadcast or held whole.
+groups is one task, so no side is ever broadcast or held whole.  A first wave
+searches about as many groups as the square root of their number.  Its k-th best
+score is a floor for the second wave, which drops candidates and results below it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +64,8 @@ def _remaining(columns: np.ndarray) -> np.ndarray:
 
 
 def best_matches(query: np.ndarray, rest: np.ndarray, others: np.ndarray, columns: np.ndarray, remaining: np.ndarray,
-                 ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and scores of the k best among ``others``, ties to the smaller id.
+                 ids: np.ndarray, k: int, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and scores of the k best among ``others`` that score at least ``floor``, ties to the smaller id.
 
     ``rest`` holds the query's own remaining lengths.
     """
@@ -70,12 +73,11 @@ def best_matches(query: np.ndarray, rest: np.ndarray, others: np.ndarray, column
     for block, start in enumerate(range(0, len(query), BLOCK)):
         part = columns[start:start + BLOCK]
         score = score + query[start:start + BLOCK] @ (part if len(alive) == part.shape[1] else part[:, alive])
-        if len(alive) > k:
-            # Rounded outwards, so that the bound never cuts off an equal score.
-            slack = rest[block] * remaining[block][alive] * (1 + 1e-9)
-            least = np.partition(score - slack, len(alive) - k)[len(alive) - k]
-            kept = score + slack >= least
-            alive, score = alive[kept], score[kept]
+        # Rounded outwards, so that the bound never cuts off an equal score.
+        slack = rest[block] * remaining[block][alive] * (1 + 1e-9)
+        least = np.partition(score - slack, len(alive) - k)[len(alive) - k] if len(alive) > k else floor
+        kept = score + slack >= max(least, floor)
+        alive, score = alive[kept], score[kept]
     order = np.lexsort((ids[alive], -score))[:k]
     return alive[order], score[order]
 
@@ -99,7 +101,7 @@ def top_matches(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, grou
     rows, columns = max(1, -(-n_queries // group)), max(1, -(-n_vectors // group))
 
     def dealt(df: DataFrame, key, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        return df.select("vec_id", "v", F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int").alias(own),
+        return df.select("*", F.pmod(F.xxhash64(key), F.lit(n_own)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -107,19 +109,32 @@ def top_matches(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, grou
         if asked.num_rows and held.num_rows:
             width = max(pc.max(pc.binary_length(t.column("v"))).as_py() for t in (asked, held)) // 8
             ids, own = held.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
+            floors = asked.column("floor").fill_null(-np.inf).to_numpy()
             table, wanted = _columns(held.column("v"), width), _columns(asked.column("v"), width)
             remaining, rest = _remaining(table), _remaining(wanted)
             for i, query_id in enumerate(own):
                 found, score = best_matches(wanted[:, i], rest[:, i] if width else [], np.flatnonzero(ids != query_id),
-                                            table, remaining, ids, k)
+                                            table, remaining, ids, k, floors[i])
                 for column, values in zip(out, (np.full(len(found), query_id), ids[found], score.astype(np.int64))):
                     column.append(values)
         return pa.table({name: pa.array(np.concatenate(c) if c else [], pa.int64())
                          for name, c in zip(("query_id", "vec_id", "score"), out)})
 
-    pairs = (dealt(queries, "vec_id", "i", rows, "j", columns).groupBy("i", "j")
-             .cogroup(dealt(packed, F.monotonically_increasing_id(), "j", columns, "i", rows).groupBy("i", "j"))
-             .applyInArrow(search, "query_id long, vec_id long, score long"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def matches(asked: DataFrame, held: DataFrame, columns: int) -> DataFrame:
+        # The new name tells the queries' ids apart from those of the same vectors on the other side.
+        pairs = (dealt(asked.select(F.col("vec_id").alias("vec_id"), "v", "floor"), "vec_id", "i", rows, "j", columns).groupBy("i", "j")
+                 .cogroup(dealt(held, F.monotonically_increasing_id(), "j", columns, "i", rows).groupBy("i", "j")))
+        return best(pairs.applyInArrow(search, "query_id long, vec_id long, score long"))
+
+    wave, first = F.pmod(F.xxhash64("vec_id", F.lit("wave")), F.lit(columns)), isqrt(columns)
+    found = matches(queries.withColumn("floor", F.lit(None).cast("double")), packed.where(wave < first), first)
+    if first == columns:
+        return found
+    found = materialize(found, "first-matches")
+    floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
+    others = matches(queries.join(floors, "vec_id", "left"), packed.where(wave >= first), columns - first)
+    return best(found.unionByName(others).drop("rank"))
