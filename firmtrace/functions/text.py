@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 DEFAULT_FOLD_FROM = "臺 "
 DEFAULT_FOLD_TO = "台"
 
-# Leading/trailing run of Unicode White_Space plus the information separators
-# U+001C..U+001F, the set that Python's str.strip() removes.
-EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Unicode White_Space plus the information separators U+001C..U+001F, the set
+# that Python's str.strip() removes.  None of them lies beyond U+3000.
+WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 # Ship this module's UDF code with the task so that executors need not have
 # the package installed.
@@ -88,7 +88,7 @@ def match_key(col: Column | str, decode_times: int = 1,
 def trim_edges(col: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (tabs, U+00A0, U+3000, ...)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def trim_string_columns(df):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ import pytest
 import brute
 from tables import rows
 from firmtrace import jobs
-from firmtrace.operators.multisearch import answer_terms, term_footprints
+from firmtrace.operators.multisearch import answer_terms, build_index, count_matches, term_footprints
 
 
 def _records(path, name):
@@ -203,3 +204,19 @@ def test_searches_as_of(spark, data_root, which):
             cache[k] = len(hits), len({h["group_name"] for h in hits} - {None})
         g = got[r["request_id"]]
         assert (g["as_of"], g["search_term"], g["hit_count"], g["groups"]) == (as_of, r["search_term"], *cache[k]), r
+
+
+def test_several_chains_are_answered_apart(spark):
+    columns = ("code", "name", "head_name", "group_name", "address")
+    rng = random.Random(5)
+    days = {day: [dict(zip(columns, (str(rng.randrange(9)), rng.choice(["ab", "a_b", "b%c", None]), rng.choice(["ac", "b", None]),
+                                     rng.choice(["g", "ga", None]), None))) for _ in range(40)] for day in (1, 2)}
+    chain = spark.createDataFrame([(day, *[r[c] for c in columns]) for day, rows in days.items() for r in rows],
+                                  "day int, " + ", ".join(f"{c} string" for c in columns))
+    asked = [(term, day, cap) for term in ("a", "ab", "a_b", "%", "__", "", "b%", "zz", "g") for day in days for cap in (3, 100)]
+    searches = spark.createDataFrame(asked, "term string, day int, cap long")
+    got = {(r.term, r.day, r.cap): (r.hit_count, r.groups, r.footprint_rows) for r in answer_terms(chain, searches, ("day",)).collect()}
+    assert got == {(term, day, cap): brute.answer(days[day], term, cap) for term, day, cap in asked}
+    counted = count_matches(build_index(chain, 1, scope=("day",)), searches.select("term", "day").distinct())
+    hits = {(term, day): sum(brute.row_matches(r, term) for r in days[day]) for term, day, _ in asked}
+    assert {(r.term, r.day): r.hits for r in counted.collect()} == {k: n for k, n in hits.items() if n}
