@@ -72,3 +72,17 @@ def test_earlier_row_in_a_later_file_replaces_the_answer(spark, tmp_path):
         ans.answer_until_drained(spark, str(tmp_path / "requests"), chain, where)
     expected = batch_search_requests(chain, spark.createDataFrame(late + early, ans.REQUEST_SCHEMA))
     assert _bag(ans.read_answers(spark, where.answers)) == _bag(expected) == Counter({(7, "乙", 2, 1, 2): 1})
+
+
+def test_resumed_stream_reuses_its_index(spark, tmp_path):
+    """An index built once answers after each stop, and the chain is not indexed again."""
+    # Made-up chain and request rows for the test.
+    chain = spark.createDataFrame([("c1", "甲-一", "甲", "G1", None), ("c2", "乙-一", "乙", "G2", None)],
+                                  "code string, name string, head_name string, group_name string, address string")
+    index = build_index(chain, 10, list_all_values=True)
+    where = ans.AnswerLocations(answers=str(tmp_path / "answers"), checkpoint=str(tmp_path / "checkpoint"))
+    for number, keyword in enumerate(("甲", "乙-一", "%")):
+        row = [(number, T0, T0 + dt.timedelta(hours=number), "s", "web/1", keyword, None)]
+        spark.createDataFrame(row, ans.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "requests"))
+        ans.answer_until_drained(spark, str(tmp_path / "requests"), index, where)
+    assert _bag(ans.read_answers(spark, where.answers)) == Counter({(0, "甲", 1, 1, 1): 1, (1, "乙-一", 1, 1, 1): 1, (2, "%", 2, 2, 2): 1})
