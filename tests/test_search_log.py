@@ -220,3 +220,18 @@ def test_several_chains_are_answered_apart(spark):
     counted = count_matches(build_index(chain, 1, scope=("day",)), searches.select("term", "day").distinct())
     hits = {(term, day): sum(brute.row_matches(r, term) for r in days[day]) for term, day, _ in asked}
     assert {(r.term, r.day): r.hits for r in counted.collect()} == {k: n for k, n in hits.items() if n}
+
+
+def test_requests_without_details_keep_their_search(spark):
+    """Leaving out details changes neither the term nor the cap, even of rows that arrived together."""
+    from firmtrace.plans.searchlog import dedup_search_requests
+
+    t = dt.datetime(2026, 1, 1)
+    # Made-up requests for the test.
+    log = spark.createDataFrame([(1, t + dt.timedelta(hours=1), t, "a", "web", "甲", 5), (1, t, t, "b", "web", "甲", 9), (2, t, t, "a", "app", None, None)],
+                                "request_id long, requested_at timestamp, received_at timestamp, session_id string, client string, keyword string, row_cap int")
+    columns = ("request_id", "search_term", "cap")
+    plain = dedup_search_requests(log, details=())
+    assert not {"requested_at", "session_id", "client"} & set(plain.columns)
+    assert {tuple(r) for r in plain.select(*columns).collect()} == {tuple(r) for r in dedup_search_requests(log).select(*columns).collect()} \
+        == {(1, "甲", 5), (2, None, 500)}
