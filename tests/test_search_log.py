@@ -235,3 +235,15 @@ def test_requests_without_details_keep_their_search(spark):
     assert not {"requested_at", "session_id", "client"} & set(plain.columns)
     assert {tuple(r) for r in plain.select(*columns).collect()} == {tuple(r) for r in dedup_search_requests(log).select(*columns).collect()} \
         == {(1, "甲", 5), (2, None, 500)}
+
+
+def test_terms_found(spark):
+    """Terms are found by any searched value, and those of wildcards alone by its length."""
+    from firmtrace.operators.multisearch import terms_found
+
+    # Made-up chain rows for the test.
+    chain = spark.createDataFrame([("c1", "甲-一", "甲", "G1", None), ("c2", "a\\b", None, None, "丙")],
+                                  "code string, name string, head_name string, group_name string, address string")
+    terms = ["甲", "甲_一", "一甲", "G%", "\\", "丙", "", "%", "___", "____", "甲"]
+    got = sorted(r.term for r in terms_found(chain, spark.createDataFrame([(t,) for t in terms], "term string")).collect())
+    assert got == sorted(["甲", "甲_一", "G%", "\\", "", "%", "___"])
