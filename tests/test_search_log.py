@@ -247,3 +247,20 @@ def test_terms_found(spark):
     terms = ["甲", "甲_一", "一甲", "G%", "\\", "丙", "", "%", "___", "____", "甲"]
     got = sorted(r.term for r in terms_found(chain, spark.createDataFrame([(t,) for t in terms], "term string")).collect())
     assert got == sorted(["甲", "甲_一", "G%", "\\", "", "%", "___"])
+
+
+def test_days_of_requests_do_not_shuffle_them(spark):
+    """A busy day must not gather its requests in one task."""
+    from firmtrace.plans.searchlog import snapshot_of_day
+
+    requests = spark.range(10).selectExpr("id AS request_id", "timestamp_seconds(1767348000 + id) AS requested_at")
+    dates = spark.sql("SELECT DATE '2026-01-01' AS snapshot_date")
+    was = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dated = snapshot_of_day(requests, dates)
+        plan = dated._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.as_of for r in dated.collect()} == {dt.date(2026, 1, 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
