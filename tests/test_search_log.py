@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ import pytest
 import brute
 from tables import rows
 from firmtrace import jobs
-from firmtrace.operators.multisearch import answer_terms, build_index, count_matches, term_footprints
+from firmtrace.operators.multisearch import answer_terms, build_index, count_matches, term_footprints, term_hits, term_values
 
 
 def _records(path, name):
@@ -264,3 +265,38 @@ def test_days_of_requests_do_not_shuffle_them(spark):
         assert {r.as_of for r in dated.collect()} == {dt.date(2026, 1, 1)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", was)
+
+
+def test_a_term_is_matched_to_its_head_office_not_to_every_branch(spark):
+    # Made-up chain for the test.
+    chain = spark.createDataFrame([(f"c{i:02}", f"甲-{i}", "甲", "G1", None) for i in range(40)] + [("d", "乙-甲", "乙", None, None)],
+                                  "code string, name string, head_name string, group_name string, address string")
+    index = build_index(chain, 100)
+    terms = spark.createDataFrame([("甲", 100), ("甲-7", 100)], "term string, limit long")
+    assert sorted(tuple(r) for r in term_values(index, terms)[0].collect()) == [("甲", "乙-甲"), ("甲", "甲"), ("甲-7", "甲-7")]
+    # The branches of a head office with one group are ranked as one.
+    assert sorted((r.term, r.before, r.mult) for r in term_hits(index, terms, 100).collect()) == [("甲", 0, 1), ("甲", 1, 40), ("甲-7", 0, 1)]
+
+
+def test_caps_that_end_within_a_head_office(spark):
+    """Head offices with one group, several or none, names under several heads, and repeated rows, against a plain search."""
+    rng = random.Random(5)
+    # Made-up chain for the test.
+    made = [(f"c{rng.randrange(30):02}", rng.choice(["甲-1", "甲-2", "乙-1", "丙", None]), rng.choice(["甲", "甲乙", "丙", "丁", None]),
+             rng.choice(["甲團", "乙團", None]), None) for _ in range(120)]
+    made = [(c, n, h, "丙團" if h == "丙" else None if h == "丁" else g, a) for c, n, h, g, a in made]
+    chain = spark.createDataFrame(made, "code string, name string, head_name string, group_name string, address string")
+    terms = ["甲", "乙", "丙", "-1", "團", "甲%1", "甲_", "%", "__", "___", "丁", "甲乙", "乙團", "x"]
+    caps = [1, 2, 3, 7, 20, 50, 500]
+    last = lambda v: (v is None, v or "")
+    ordered = sorted(made, key=lambda r: [last(r[i]) for i in (2, 0, 1, 3, 4)])
+    expected = {}
+    for term in terms:
+        pattern = re.compile(".*" + term.replace("%", ".*").replace("_", ".") + ".*")
+        found = [r for r in ordered if any(v is not None and pattern.fullmatch(v) for v in r[1:4])]
+        for cap in caps:
+            groups = {r[3] for r in found[:cap]} - {None}
+            expected[term, cap] = (len(found[:cap]), len(groups), sum(r[3] in groups for r in made))
+    asked = spark.createDataFrame([(t, c) for t in terms for c in caps], "term string, cap int")
+    got = {(r.term, r.cap): (r.hit_count, r.groups, r.footprint_rows) for r in answer_terms(chain, asked).collect()}
+    assert got == expected
