@@ -48,12 +48,13 @@ def land_micro_batch(batch: DataFrame, batch_id: int, where: IngestLocations) ->
     try:
         (rejected_from_judged(judged).write.mode("overwrite")
          .parquet(f"{where.quarantine}/batch_id={batch_id}"))
-        pages = pages_from_judged(judged)
-        (pages.select("part_no", "response_id", "fetched_at", "n_records", "body", "source",
-                      "snapshot_date")
+        (pages_from_judged(judged).select("part_no", "response_id", "fetched_at", "n_records", "body", "source",
+                                          "snapshot_date")
+         # A day's pages are gathered, or every task would write a file for every day.
+         .hint("rebalance", "source", "snapshot_date")
          .write.mode("overwrite").partitionBy("source", "snapshot_date")
          .parquet(f"{where.arrivals}/batch_id={batch_id}"))
-        touched = pages.select("source", "snapshot_date").distinct()
+        touched = judged.where("valid").select("source", "snapshot_date").distinct()
         # As literals, the days of a batch keep the scan to their own folders.
         days = touched.agg(F.collect_set("source"), F.collect_set("snapshot_date")).first()
         arrivals = (spark.read.schema(ARRIVAL_SCHEMA).option("basePath", where.arrivals)

@@ -40,6 +40,19 @@ def test_ingest_batch_replay_and_late_refetch(spark):
     assert [(r["pages"], r["records"]) for r in rows(landed_summary(spark, where))] == [(1, 2)]
 
 
+def test_arrivals_of_a_day_share_a_file(spark, tmp_path):
+    where = IngestLocations(*(str(tmp_path / folder) for folder in ("landed", "arrivals", "quarantine", "checkpoint")))
+    # Made-up pages for the test.
+    batch = spark.createDataFrame([(i, "heads", D1 + dt.timedelta(days=i % 2), T0, i, 200, "[]") for i in range(60)], RESP)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_micro_batch(batch, 0, where)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "arrivals").rglob("part-*.parquet"))) == 2
+    assert rp.read_landed(spark, where.landed).count() == 60
+
+
 def test_answer_batch_replay(spark):
     # Made-up chain and request rows for the test.
     chain = spark.createDataFrame(
